@@ -71,8 +71,12 @@ def sigma_bands(series: DataFrame, k: float = 3.0, n: int = 5, keys=SERIES_KEYS)
     """Mean plus or minus ``k`` sample deviations of the ``n`` previous rows, and a verdict."""
     w = _ordered(keys).rowsBetween(-n, -1)
     full = F.count("value").over(w) == F.lit(n)
-    out = series.withColumn("mean", F.when(full, F.avg("value").over(w))).withColumn(
-        "sd", F.when(full, F.stddev_samp("value").over(w))
+    total = F.sum("value").over(w)
+    squares = F.sum(F.col("value") * F.col("value")).over(w)
+    # Sample variance from sums: exact for count series and independent of merge order.
+    variance = F.greatest(F.lit(0.0), F.lit(float(n)) * squares - total * total) / F.lit(float(n * (n - 1)))
+    out = series.withColumn("mean", F.when(full, total / F.lit(float(n)))).withColumn(
+        "sd", F.when(full, F.sqrt(variance))
     )
     out = out.withColumn("low", F.col("mean") - F.lit(float(k)) * F.col("sd")).withColumn(
         "up", F.col("mean") + F.lit(float(k)) * F.col("sd")

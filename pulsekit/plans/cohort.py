@@ -139,3 +139,146 @@ def user_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.latest_attributes(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the default report day 2025-04-30.
+# It states the merge as a full outer join with NULL-safe keys, independently of the job's
+# union-and-aggregate formulation.
+
+_SLICE_CTES = """
+feed_day AS (
+    SELECT user_id, os, gender, age, CAST(time AS DATE) AS event_date,
+           count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
+    FROM feed_actions WHERE time IS NOT NULL {feed_where} GROUP BY ALL),
+tuples AS (SELECT DISTINCT user_id, os, gender, age FROM message_actions),
+sent AS (
+    SELECT user_id, CAST(time AS DATE) AS event_date, count(*) AS messages_sent,
+           count(DISTINCT reciever_id) AS users_sent
+    FROM message_actions WHERE time IS NOT NULL {msg_where} GROUP BY ALL),
+recv AS (
+    SELECT reciever_id AS user_id, CAST(time AS DATE) AS event_date, count(*) AS messages_received,
+           count(DISTINCT user_id) AS users_received
+    FROM message_actions WHERE time IS NOT NULL AND reciever_id IS NOT NULL {msg_where} GROUP BY ALL),
+msg AS (
+    SELECT t.user_id, t.os, t.gender, t.age, s.event_date, s.messages_sent, s.users_sent,
+           coalesce(r.messages_received, 0) AS messages_received, coalesce(r.users_received, 0) AS users_received
+    FROM sent s JOIN tuples t ON t.user_id = s.user_id
+    LEFT JOIN recv r ON r.user_id = s.user_id AND r.event_date = s.event_date)
+"""
+
+_MERGE_CTE = """
+merged AS (
+    SELECT coalesce(f.user_id, m.user_id) AS user_id,
+           CASE WHEN f.user_id IS NOT NULL THEN f.os ELSE m.os END AS os,
+           CASE WHEN f.user_id IS NOT NULL THEN f.gender ELSE m.gender END AS gender,
+           CASE WHEN f.user_id IS NOT NULL THEN f.age ELSE m.age END AS age,
+           coalesce(f.event_date, m.event_date) AS event_date,
+           coalesce(f.views, 0) AS views, coalesce(f.likes, 0) AS likes,
+           coalesce(m.messages_sent, 0) AS messages_sent, coalesce(m.users_sent, 0) AS users_sent,
+           coalesce(m.messages_received, 0) AS messages_received, coalesce(m.users_received, 0) AS users_received
+    FROM feed_day f FULL OUTER JOIN {msg} m
+      ON f.user_id = m.user_id AND f.event_date = m.event_date AND f.os IS NOT DISTINCT FROM m.os
+     AND f.gender IS NOT DISTINCT FROM m.gender AND f.age IS NOT DISTINCT FROM m.age)
+"""
+
+_SLICES = """
+SELECT event_date, dimension, dimension_value,
+       CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes,
+       CAST(sum(messages_received) AS BIGINT) AS messages_received, CAST(sum(messages_sent) AS BIGINT) AS messages_sent,
+       CAST(sum(users_received) AS BIGINT) AS users_received, CAST(sum(users_sent) AS BIGINT) AS users_sent
+FROM (
+    SELECT event_date, 'gender' AS dimension, CAST(gender AS VARCHAR) AS dimension_value, * EXCLUDE (event_date)
+    FROM merged WHERE gender IS NOT NULL
+    UNION ALL
+    SELECT event_date, 'os', os, * EXCLUDE (event_date) FROM merged WHERE os IS NOT NULL
+    UNION ALL
+    SELECT event_date, 'age', CAST(age AS VARCHAR), * EXCLUDE (event_date) FROM merged WHERE age IS NOT NULL)
+GROUP BY event_date, dimension, dimension_value
+"""
+
+_DAY = "AND CAST(time AS DATE) = DATE '2025-04-30'"
+
+COHORT_SLICE_REPORT_SQL = (
+    "WITH " + _SLICE_CTES.format(feed_where=_DAY, msg_where=_DAY) + "," + _MERGE_CTE.format(msg="msg") + _SLICES
+)
+
+COHORT_SLICES_ALL_DAYS_SQL = (
+    "WITH " + _SLICE_CTES.format(feed_where="", msg_where="") + "," + _MERGE_CTE.format(msg="msg") + _SLICES
+)
+
+USER_DAY_ACTIVITY_SQL = (
+    "WITH " + _SLICE_CTES.format(feed_where="", msg_where="") + "," + _MERGE_CTE.format(msg="msg")
+    + " SELECT user_id, os, gender, age, event_date, CAST(views AS BIGINT) AS views, CAST(likes AS BIGINT) AS likes,"
+    " CAST(messages_sent AS BIGINT) AS messages_sent, CAST(users_sent AS BIGINT) AS users_sent,"
+    " CAST(messages_received AS BIGINT) AS messages_received, CAST(users_received AS BIGINT) AS users_received FROM merged"
+)
+
+COHORT_REPORT_RECEIVE_ONLY_SQL = (
+    "WITH " + _SLICE_CTES.format(feed_where=_DAY, msg_where=_DAY) + """,
+all_tuples AS (
+    SELECT DISTINCT user_id, os, gender, age FROM (
+        SELECT user_id, os, gender, age FROM feed_actions
+        UNION ALL SELECT user_id, os, gender, age FROM message_actions)),
+receive_only AS (
+    SELECT t.user_id, t.os, t.gender, t.age, r.event_date, 0 AS messages_sent, 0 AS users_sent,
+           r.messages_received, r.users_received
+    FROM recv r JOIN all_tuples t ON t.user_id = r.user_id
+    WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.user_id = r.user_id AND s.event_date = r.event_date)),
+msg_all AS (SELECT * FROM msg UNION ALL SELECT * FROM receive_only),"""
+    + _MERGE_CTE.format(msg="msg_all") + _SLICES
+)
+
+COHORT_REPORT_LATEST_ATTRIBUTES_SQL = """
+WITH rows_before AS (
+    SELECT user_id, time, os, gender, age FROM feed_actions WHERE time IS NOT NULL AND time < TIMESTAMP '2025-05-01 00:00:00'
+    UNION ALL
+    SELECT user_id, time, os, gender, age FROM message_actions WHERE time IS NOT NULL AND time < TIMESTAMP '2025-05-01 00:00:00'),
+attrs AS (
+    SELECT user_id, os, gender, age FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY time DESC, os ASC NULLS FIRST,
+                                     gender ASC NULLS FIRST, age ASC NULLS FIRST) AS rn
+        FROM rows_before) WHERE rn = 1),
+f AS (SELECT user_id, count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
+      FROM feed_actions WHERE CAST(time AS DATE) = DATE '2025-04-30' GROUP BY 1),
+s AS (SELECT user_id, count(*) AS messages_sent, count(DISTINCT reciever_id) AS users_sent
+      FROM message_actions WHERE CAST(time AS DATE) = DATE '2025-04-30' GROUP BY 1),
+r AS (SELECT reciever_id AS user_id, count(*) AS messages_received, count(DISTINCT user_id) AS users_received
+      FROM message_actions WHERE CAST(time AS DATE) = DATE '2025-04-30' AND reciever_id IS NOT NULL GROUP BY 1),
+p AS (SELECT user_id FROM f UNION SELECT user_id FROM s),
+merged AS (
+    SELECT DATE '2025-04-30' AS event_date, a.os, a.gender, a.age,
+           coalesce(f.views, 0) AS views, coalesce(f.likes, 0) AS likes,
+           coalesce(s.messages_sent, 0) AS messages_sent, coalesce(s.users_sent, 0) AS users_sent,
+           coalesce(r.messages_received, 0) AS messages_received, coalesce(r.users_received, 0) AS users_received
+    FROM p JOIN attrs a ON a.user_id = p.user_id
+    LEFT JOIN f ON f.user_id = p.user_id LEFT JOIN s ON s.user_id = p.user_id LEFT JOIN r ON r.user_id = p.user_id)
+""" + _SLICES
+
+USER_DAY_FEED_ACTIVITY_SQL = """
+SELECT user_id, os, gender, age, CAST(time AS DATE) AS event_date,
+       CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views, CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes
+FROM feed_actions WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+USER_DAY_MESSAGES_SENT_SQL = """
+SELECT user_id, CAST(time AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS messages_sent,
+       CAST(count(DISTINCT reciever_id) AS BIGINT) AS users_sent
+FROM message_actions WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+USER_DAY_MESSAGES_RECEIVED_SQL = """
+SELECT reciever_id AS receiver_id, CAST(time AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS messages_received,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users_received
+FROM message_actions WHERE time IS NOT NULL AND reciever_id IS NOT NULL GROUP BY ALL
+"""
+
+SENDER_ATTRIBUTE_TUPLES_SQL = "SELECT DISTINCT user_id, os, gender, age FROM message_actions"
+
+USER_LATEST_ATTRIBUTES_SQL = """
+SELECT user_id, time AS last_seen, os, gender, age FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY time DESC, os ASC NULLS FIRST,
+                                 gender ASC NULLS FIRST, age ASC NULLS FIRST) AS rn
+    FROM (SELECT user_id, time, os, gender, age FROM feed_actions WHERE time IS NOT NULL
+          UNION ALL SELECT user_id, time, os, gender, age FROM message_actions WHERE time IS NOT NULL))
+WHERE rn = 1
+"""
