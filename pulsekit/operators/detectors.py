@@ -36,12 +36,28 @@ def _breach(value: Column, low: Column, up: Column) -> Column:
     return F.when((value < low) | (value > up), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def quartiles(frame: Window, n: int) -> tuple[Column, Column]:
+    """Interpolated quartiles of ``value`` over ``frame``; NULL unless the frame holds ``n`` rows."""
+    full = F.count("value").over(frame) == F.lit(n)
+    return F.when(full, F.percentile("value", 0.25).over(frame)), F.when(full, F.percentile("value", 0.75).over(frame))
+
+
+def moments(frame: Window, n: int) -> tuple[Column, Column]:
+    """Mean and sample deviation of ``value`` over ``frame``; NULL unless it holds ``n`` rows.
+
+    The variance comes from sums, ``(n*sum(x^2) - sum(x)^2) / (n*(n-1))``:
+    exact for count series and independent of the order rows are merged in.
+    """
+    full = F.count("value").over(frame) == F.lit(n)
+    total = F.sum("value").over(frame)
+    squares = F.sum(F.col("value") * F.col("value")).over(frame)
+    variance = F.greatest(F.lit(0.0), F.lit(float(n)) * squares - total * total) / F.lit(float(n * (n - 1)))
+    return F.when(full, total / F.lit(float(n))), F.when(full, F.sqrt(variance))
+
+
 def iqr_raw_fences(series: DataFrame, a: float = 3.0, n: int = 5, keys=SERIES_KEYS) -> DataFrame:
     """Quartiles of the ``n`` previous rows and the raw fences; NULL until ``n`` rows exist."""
-    w = _ordered(keys).rowsBetween(-n, -1)
-    full = F.count("value").over(w) == F.lit(n)
-    q25 = F.when(full, F.percentile("value", 0.25).over(w))
-    q75 = F.when(full, F.percentile("value", 0.75).over(w))
+    q25, q75 = quartiles(_ordered(keys).rowsBetween(-n, -1), n)
     out = series.withColumn("q25", q25).withColumn("q75", q75).withColumn("iqr", F.col("q75") - F.col("q25"))
     return out.withColumn("raw_low", F.col("q25") - F.lit(float(a)) * F.col("iqr")).withColumn(
         "raw_up", F.col("q75") + F.lit(float(a)) * F.col("iqr")
@@ -69,15 +85,8 @@ def iqr_bands(series: DataFrame, a: float = 3.0, n: int = 5, smooth: int = 5, ke
 
 def sigma_bands(series: DataFrame, k: float = 3.0, n: int = 5, keys=SERIES_KEYS) -> DataFrame:
     """Mean plus or minus ``k`` sample deviations of the ``n`` previous rows, and a verdict."""
-    w = _ordered(keys).rowsBetween(-n, -1)
-    full = F.count("value").over(w) == F.lit(n)
-    total = F.sum("value").over(w)
-    squares = F.sum(F.col("value") * F.col("value")).over(w)
-    # Sample variance from sums: exact for count series and independent of merge order.
-    variance = F.greatest(F.lit(0.0), F.lit(float(n)) * squares - total * total) / F.lit(float(n * (n - 1)))
-    out = series.withColumn("mean", F.when(full, total / F.lit(float(n)))).withColumn(
-        "sd", F.when(full, F.sqrt(variance))
-    )
+    mean, sd = moments(_ordered(keys).rowsBetween(-n, -1), n)
+    out = series.withColumn("mean", mean).withColumn("sd", sd)
     out = out.withColumn("low", F.col("mean") - F.lit(float(k)) * F.col("sd")).withColumn(
         "up", F.col("mean") + F.lit(float(k)) * F.col("sd")
     )
