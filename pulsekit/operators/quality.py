@@ -53,31 +53,3 @@ def message_quality(messages: DataFrame) -> DataFrame:
     }
     return _checks_table(messages, "message_actions", checks)
 
-
-INPUT_QUALITY_SUMMARY_SQL = """
-WITH f AS (
-    SELECT count(*) FILTER (WHERE time IS NULL) AS null_time,
-           count(*) FILTER (WHERE action IS NULL OR action NOT IN ('view', 'like')) AS unknown_action,
-           count(*) FILTER (WHERE os IS NULL) AS null_os,
-           count(*) FILTER (WHERE gender IS NULL) AS null_gender,
-           count(*) FILTER (WHERE age IS NULL) AS null_age,
-           count(*) FILTER (WHERE source IS NULL) AS null_source,
-           count(*) FILTER (WHERE os IS NOT NULL AND os NOT IN ('Android', 'iOS')) AS nonstandard_os,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM feed_actions)) AS repeated_row
-    FROM feed_actions),
-m AS (
-    SELECT count(*) FILTER (WHERE time IS NULL) AS null_time,
-           count(*) FILTER (WHERE reciever_id IS NULL) AS null_receiver,
-           count(*) FILTER (WHERE reciever_id = user_id) AS self_message,
-           count(*) FILTER (WHERE os IS NULL) AS null_os,
-           count(*) FILTER (WHERE gender IS NULL) AS null_gender,
-           count(*) FILTER (WHERE age IS NULL) AS null_age,
-           count(*) FILTER (WHERE os IS NOT NULL AND os NOT IN ('Android', 'iOS')) AS nonstandard_os,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM message_actions)) AS repeated_row
-    FROM message_actions)
-SELECT 'feed_actions' AS table_name, check_name, CAST(row_count AS BIGINT) AS row_count
-FROM (UNPIVOT f ON COLUMNS(*) INTO NAME check_name VALUE row_count)
-UNION ALL
-SELECT 'message_actions', check_name, CAST(row_count AS BIGINT)
-FROM (UNPIVOT m ON COLUMNS(*) INTO NAME check_name VALUE row_count)
-"""

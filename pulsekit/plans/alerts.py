@@ -130,18 +130,18 @@ iqr_q AS (
            CASE WHEN count(value) OVER prev5 = 5 THEN quantile_cont(value, 0.75) OVER prev5 END AS q75,
            lag(value) OVER ord AS previous
     FROM {series}
-    WINDOW prev5 AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
-           ord AS (PARTITION BY metric ORDER BY ts)),
+    WINDOW prev5 AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+           ord AS (PARTITION BY {part} ORDER BY ts)),
 iqr_f AS (
     SELECT *, q75 - q25 AS iqr, q25 - 3 * (q75 - q25) AS raw_low, q75 + 3 * (q75 - q25) AS raw_up FROM iqr_q),
 iqr_b AS (
     SELECT metric, ts, value, q25, q75, iqr, previous,
            avg(raw_low) OVER trail AS low, avg(raw_up) OVER trail AS up,
            avg(raw_low) OVER centre AS chart_low, avg(raw_up) OVER centre AS chart_up,
-           row_number() OVER (PARTITION BY metric ORDER BY ts DESC) AS from_end
+           row_number() OVER (PARTITION BY {part} ORDER BY ts DESC) AS from_end
     FROM iqr_f
-    WINDOW trail AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
-           centre AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)),
+    WINDOW trail AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+           centre AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)),
 iqr_v AS (
     SELECT *, CASE WHEN value < low OR value > up THEN 1 ELSE 0 END AS is_alert,
            abs(1 - value / nullif(previous, 0)) AS deviation
@@ -181,7 +181,7 @@ FROM f FULL OUTER JOIN m ON f.ts = m.ts
 METRIC_BUCKET_SERIES_SQL = "WITH " + _FEED_BUCKETS_CTE.format(where="") + " SELECT * FROM feed_series"
 
 IQR_BANDS_SQL = (
-    "WITH " + _FEED_BUCKETS_CTE.format(where="") + "," + _IQR_CTE.format(series="feed_series")
+    "WITH " + _FEED_BUCKETS_CTE.format(where="") + "," + _IQR_CTE.format(series="feed_series", part="metric")
     + " SELECT metric, ts, value, q25, q75, iqr, low, up, chart_low, chart_up, is_alert FROM iqr_v"
 )
 
@@ -216,7 +216,7 @@ FROM spine LEFT JOIN b ON spine.ts = b.ts
 """
 
 FEED_ANOMALY_ALERTS_SQL = (
-    "WITH " + _FEED_BUCKETS_CTE.format(where=_ALERT_WINDOW) + "," + _IQR_CTE.format(series="feed_series")
+    "WITH " + _FEED_BUCKETS_CTE.format(where=_ALERT_WINDOW) + "," + _IQR_CTE.format(series="feed_series", part="metric")
     + " SELECT metric, ts, value, low, up, deviation FROM iqr_v WHERE from_end = 1 AND is_alert = 1"
 )
 
@@ -226,7 +226,7 @@ filled_series AS (
     SELECT 'users_feed' AS metric, ts, CAST(users_feed AS DOUBLE) AS value FROM filled
     UNION ALL SELECT 'views', ts, CAST(views AS DOUBLE) FROM filled
     UNION ALL SELECT 'likes', ts, CAST(likes AS DOUBLE) FROM filled),"""
-    + _IQR_CTE.format(series="filled_series")
+    + _IQR_CTE.format(series="filled_series", part="metric")
     + " SELECT metric, ts, value, low, up, deviation FROM iqr_v WHERE from_end = 1 AND is_alert = 1"
 )
 
@@ -243,12 +243,12 @@ app_series AS (
         UNION ALL SELECT 'messages', ts, CAST(messages AS DOUBLE) FROM app
         UNION ALL SELECT 'messenger_users', ts, CAST(messenger_users AS DOUBLE) FROM app)
     WHERE value IS NOT NULL),"""
-    + _IQR_CTE.format(series="app_series")
+    + _IQR_CTE.format(series="app_series", part="metric")
     + " SELECT metric, ts, value, low, up, deviation FROM iqr_v WHERE from_end = 1 AND is_alert = 1"
 )
 
 ALERT_CHART_SERIES_SQL = (
-    "WITH " + _FEED_BUCKETS_CTE.format(where=_ALERT_WINDOW) + "," + _IQR_CTE.format(series="feed_series")
+    "WITH " + _FEED_BUCKETS_CTE.format(where=_ALERT_WINDOW) + "," + _IQR_CTE.format(series="feed_series", part="metric")
     + """ SELECT metric, ts, value, chart_low, chart_up FROM iqr_v
     WHERE metric IN (SELECT metric FROM iqr_v WHERE from_end = 1 AND is_alert = 1)"""
 )

@@ -133,3 +133,51 @@ def alert_run_replay(
 ) -> DataFrame:
     series = bk.metric_series(bk.feed_bucket_counts(lake.feed_actions(spark, data_dir)), bk.FEED_METRICS)
     return replay_alert_runs(series, first_run, last_run)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the default settings.
+
+def _backtest_sql() -> str:
+    cols, cases = [], []
+    for n in WINDOW_SIZES:
+        frame = f"(PARTITION BY metric ORDER BY ts ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+        full = f"count(value) OVER {frame} = {n}"
+        q25 = f"CASE WHEN {full} THEN quantile_cont(value, 0.25) OVER {frame} END"
+        q75 = f"CASE WHEN {full} THEN quantile_cont(value, 0.75) OVER {frame} END"
+        mean = f"CASE WHEN {full} THEN sum(value) OVER {frame} / {n} END"
+        sd = (f"CASE WHEN {full} THEN sqrt(greatest(0, {n} * sum(value * value) OVER {frame}"
+              f" - pow(sum(value) OVER {frame}, 2)) / {n * (n - 1)}) END")
+        cols += [f"{q25} AS q25_{n}", f"{q75} AS q75_{n}", f"{mean} AS mean_{n}", f"{sd} AS sd_{n}"]
+        for m in MULTIPLIERS:
+            t = f"{n}_{int(m * 10)}"
+            trail = "(PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"
+            cases.append(f"SELECT metric, value, 'iqr' AS method, {m} AS multiplier, {n} AS window_size, "
+                         f"avg(q25_{n} - {m} * (q75_{n} - q25_{n})) OVER {trail} AS low, "
+                         f"avg(q75_{n} + {m} * (q75_{n} - q25_{n})) OVER {trail} AS up FROM w")
+            cases.append(f"SELECT metric, value, 'sigma', {m}, {n}, mean_{n} - {m} * sd_{n}, mean_{n} + {m} * sd_{n} FROM w")
+    return (
+        "WITH " + alerts._FEED_BUCKETS_CTE.format(where="") + ", w AS (SELECT metric, ts, value, " + ", ".join(cols)
+        + " FROM feed_series), s AS (" + " UNION ALL ".join(cases) + ")"
+        + """ SELECT metric, method, CAST(multiplier AS DOUBLE) AS multiplier, CAST(window_size AS INTEGER) AS window_size,
+        CAST(count(*) FILTER (WHERE low IS NOT NULL AND up IS NOT NULL) AS BIGINT) AS judged,
+        CAST(count(*) FILTER (WHERE value < low OR value > up) AS BIGINT) AS alerts,
+        count(*) FILTER (WHERE value < low OR value > up)
+            / nullif(count(*) FILTER (WHERE low IS NOT NULL AND up IS NOT NULL), 0) AS alert_rate
+        FROM s GROUP BY ALL"""
+    )
+
+
+DETECTOR_BACKTEST_SQL = _backtest_sql()
+
+ALERT_RUN_REPLAY_SQL = (
+    "WITH " + alerts._FEED_BUCKETS_CTE.format(where="") + """,
+runs AS (SELECT unnest(generate_series(TIMESTAMP '2025-03-02 00:00:00', TIMESTAMP '2025-05-01 00:00:00', INTERVAL 15 MINUTE)) AS as_of),
+run_series AS (
+    SELECT runs.as_of, feed_series.metric, feed_series.ts, feed_series.value
+    FROM runs JOIN feed_series
+      ON feed_series.ts >= CAST(CAST(runs.as_of AS DATE) - 1 AS TIMESTAMP) AND feed_series.ts < runs.as_of),"""
+    + alerts._IQR_CTE.format(series="run_series", part="as_of, metric").replace(
+        "SELECT metric, ts, value,", "SELECT as_of, metric, ts, value,").replace(
+        "SELECT metric, ts, value, q25, q75, iqr, previous,", "SELECT as_of, metric, ts, value, q25, q75, iqr, previous,")
+    + " SELECT as_of, metric, ts, value, low, up, deviation FROM iqr_v WHERE from_end = 1 AND is_alert = 1"
+)

@@ -187,3 +187,33 @@ def cohort_report_backfill(
     feed, msgs = lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir)
     backfill_report(spark, feed, msgs, report_table, first_day, last_day, chunk_days)
     return tables.read_report_table(spark, report_table)
+
+
+# Reference SQL (DuckDB dialect): the stored tables after each job, for the default parameters.
+
+_INT_MEASURES = ", ".join(
+    f"CAST({m} AS INTEGER) AS {m}"
+    for m in ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
+)
+
+COHORT_REPORT_UPSERT_SQL = (
+    "SELECT * FROM cohort_slices WHERE event_date <> DATE '2025-04-30' UNION ALL "
+    "SELECT event_date, dimension, dimension_value, " + _INT_MEASURES + " FROM (" + cohort.COHORT_SLICE_REPORT_SQL + ")"
+)
+
+COHORT_REPORT_BACKFILL_SQL = (
+    "SELECT * FROM cohort_slices WHERE event_date NOT BETWEEN DATE '2025-03-01' AND DATE '2025-04-30' UNION ALL "
+    "SELECT event_date, dimension, dimension_value, " + _INT_MEASURES + " FROM (" + cohort.COHORT_SLICES_ALL_DAYS_SQL + ")"
+    " WHERE event_date BETWEEN DATE '2025-03-01' AND DATE '2025-04-30'"
+)
+
+DAILY_REPORT_RUN_SQL = (
+    "SELECT 'cohort_slices' AS job, CAST(count(*) AS BIGINT) AS row_count FROM (" + cohort.COHORT_SLICE_REPORT_SQL + ")"
+    " UNION ALL SELECT 'feed_daily_report', count(*) FROM (" + daily.FEED_DAILY_REPORT_SQL + ")"
+    " UNION ALL SELECT 'app_kpi_comparison', 5"
+    " UNION ALL SELECT 'new_users_comparison', 2"
+    """ UNION ALL SELECT 'notify_outbox', count(*) FROM (
+        VALUES ('feed_daily', 'all'), ('app_kpi', 'all'), ('new_users', 'ads'), ('new_users', 'organic')) k(report, key)
+        WHERE NOT EXISTS (SELECT 1 FROM notify_outbox o WHERE o.report = k.report AND o.key = k.key
+                          AND o.period = TIMESTAMP '2025-04-30 00:00:00')"""
+)
