@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.numeric import ctr
 from pulsekit.operators import buckets as bk
 from pulsekit.operators import detectors as det
+from pulsekit.plans import alerts as batch
 from pulsekit.plans.messages import alert_notes
 from pulsekit.sources import lake, tables
 from pulsekit.streaming.buckets import app_bucket_updates, feed_bucket_updates, use_rocksdb_state
@@ -66,3 +67,31 @@ def app_alert_stream(spark: SparkSession, data_dir: str, target_dir: str | None
 
 def read_outbox(spark: SparkSession, target_dir: str) -> DataFrame:
     return tables.read_outbox(spark, f"{target_dir.rstrip('/')}/outbox")
+
+
+# Reference SQL (DuckDB dialect): the alerts over the complete bucket series of all time.
+
+def _all_time_alerts_sql(series_cte: str, series: str) -> str:
+    return ("WITH " + series_cte + "," + batch._IQR_CTE.format(series=series, part="metric")
+            + " SELECT metric, ts, value, low, up, deviation FROM iqr_v WHERE is_alert = 1")
+
+
+def _app_series_cte() -> str:
+    return "app AS (" + batch.APP_BUCKET_METRICS_SQL + """),
+app_series AS (
+    SELECT * FROM (
+        SELECT 'users_feed' AS metric, ts, CAST(users_feed AS DOUBLE) AS value FROM app
+        UNION ALL SELECT 'views', ts, CAST(views AS DOUBLE) FROM app
+        UNION ALL SELECT 'likes', ts, CAST(likes AS DOUBLE) FROM app
+        UNION ALL SELECT 'ctr', ts, ctr FROM app
+        UNION ALL SELECT 'messages', ts, CAST(messages AS DOUBLE) FROM app
+        UNION ALL SELECT 'messenger_users', ts, CAST(messenger_users AS DOUBLE) FROM app)
+    WHERE value IS NOT NULL)"""
+
+
+def _feed_series_cte() -> str:
+    return batch._FEED_BUCKETS_CTE.format(where="")
+
+
+FEED_ALERT_STREAM_SQL = _all_time_alerts_sql(_feed_series_cte(), "feed_series")
+APP_ALERT_STREAM_SQL = _all_time_alerts_sql(_app_series_cte(), "app_series")
