@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsekit import DEFAULT_AS_OF
 from pulsekit.operators import buckets as bk
 from pulsekit.operators import detectors as det
-from pulsekit.sources import lake
+from pulsekit.operators.notes import alert_notes
+from pulsekit.sources import lake, tables
 
 
 def feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,21 @@ def anomaly_alerts(series: DataFrame, a: float = 3.0, n: int = 5) -> DataFrame:
     return det.alerts_of(det.judge_latest(series, a=a, n=n))
 
 
-def feed_anomaly_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return anomaly_alerts(window_series(lake.feed_actions(spark, data_dir), as_of))
+def feed_anomaly_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None,
+    charts_table: str | None = None,
+) -> DataFrame:
+    """The fifteen-minute alert run: alerting feed metrics, their notifications and chart series.
+
+    Each alert is delivered to ``outbox_table`` once per (metric, bucket),
+    however often the run repeats; the chart points of the alerting metrics
+    are stored in ``charts_table`` under the run's ``as_of``.
+    """
+    judged = judged_window(lake.feed_actions(spark, data_dir), as_of).checkpoint(eager=True)
+    found = latest_alerts(judged)
+    tables.deliver(spark, outbox_table or tables.new_table_path(spark, "notify_outbox"), alert_notes(found), as_of)
+    tables.store_run_rows(alert_chart_points(judged), charts_table or tables.new_table_path(spark, "alert_charts"), "as_of", as_of)
+    return found
 
 
 def feed_anomaly_alerts_gap_filled(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -85,9 +99,14 @@ def app_window_series(feed: DataFrame, messages: DataFrame, as_of: datetime) ->
     return bk.metric_series(buckets, bk.APP_METRICS)
 
 
-def app_anomaly_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def app_anomaly_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None
+) -> DataFrame:
+    """The alert run over all six app metrics; each alert is delivered to the outbox once."""
     feed, messages = lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir)
-    return anomaly_alerts(app_window_series(feed, messages, as_of))
+    found = anomaly_alerts(app_window_series(feed, messages, as_of)).checkpoint(eager=True)
+    tables.deliver(spark, outbox_table or tables.new_table_path(spark, "notify_outbox"), alert_notes(found), as_of)
+    return found
 
 
 def alert_chart_points(judged: DataFrame) -> DataFrame:

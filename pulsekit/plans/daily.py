@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pulsekit import DEFAULT_AS_OF
 from pulsekit.functions.time import day_start, on_days, report_day, time_between
 from pulsekit.operators import kpis
-from pulsekit.sources import lake
+from pulsekit.operators.notes import feed_report_note, kpi_report_note, new_users_notes
+from pulsekit.sources import lake, tables
 
 FEED_CHART_METRICS = ["views", "likes", "ctr", "dau"]
 
@@ -27,8 +28,21 @@ def feed_report_rows(feed: DataFrame, as_of: datetime, days: int = 7) -> DataFra
     return kpis.daily_feed_metrics(feed.where(time_between(start, end)))
 
 
-def feed_daily_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return feed_report_rows(lake.feed_actions(spark, data_dir), as_of)
+def feed_daily_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None,
+    charts_table: str | None = None,
+) -> DataFrame:
+    """Daily job: the seven-day feed table, its notification for the report day and its chart series.
+
+    The notification goes to ``outbox_table`` (once per day) and the chart
+    points to ``charts_table`` (replacing the day's earlier points); both
+    default to new tables under the session's checkpoint folder.
+    """
+    day = report_day(as_of)
+    rows = feed_report_rows(lake.feed_actions(spark, data_dir), as_of).checkpoint(eager=True)
+    tables.deliver(spark, outbox_table or tables.new_table_path(spark, "notify_outbox"), feed_report_note(rows, day), as_of)
+    tables.store_run_rows(feed_chart_points(rows), charts_table or tables.new_table_path(spark, "feed_charts"), "report_day", day)
+    return rows
 
 
 def feed_chart_points(report: DataFrame, metrics=FEED_CHART_METRICS) -> DataFrame:
@@ -41,7 +55,7 @@ def feed_chart_points(report: DataFrame, metrics=FEED_CHART_METRICS) -> DataFram
 
 
 def feed_chart_series(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return feed_chart_points(feed_daily_report(spark, data_dir, as_of))
+    return feed_chart_points(feed_report_rows(lake.feed_actions(spark, data_dir), as_of))
 
 
 def comparison_kpis(feed: DataFrame, messages: DataFrame, as_of: datetime, week: int = 7, month: int = 28) -> DataFrame:
@@ -56,16 +70,29 @@ def comparison_kpis(feed: DataFrame, messages: DataFrame, as_of: datetime, week:
     return kpis.kpi_comparison(daily, day, week, month)
 
 
-def app_kpi_comparison(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return comparison_kpis(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), as_of)
+def app_kpi_comparison(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None
+) -> DataFrame:
+    """Daily job: the five KPIs of the report day with their changes, and their notification."""
+    rows = comparison_kpis(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), as_of)
+    rows = rows.checkpoint(eager=True)
+    notes = kpi_report_note(rows, report_day(as_of))
+    tables.deliver(spark, outbox_table or tables.new_table_path(spark, "notify_outbox"), notes, as_of)
+    return rows
 
 
 def new_user_counts(feed: DataFrame) -> DataFrame:
     return kpis.new_users_by_day_source(kpis.user_first_touch(feed))
 
 
-def new_users_comparison(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.new_users_comparison(new_user_counts(lake.feed_actions(spark, data_dir)), report_day(as_of))
+def new_users_comparison(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None
+) -> DataFrame:
+    """Daily job: new users per source on the report day with their changes, and one notification per source."""
+    day = report_day(as_of)
+    rows = kpis.new_users_comparison(new_user_counts(lake.feed_actions(spark, data_dir)), day).checkpoint(eager=True)
+    tables.deliver(spark, outbox_table or tables.new_table_path(spark, "notify_outbox"), new_users_notes(rows, day), as_of)
+    return rows
 
 
 def new_users_days_ago(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pulsekit import DEFAULT_AS_OF
 from pulsekit.functions.time import day_start, report_day, time_between
 from pulsekit.operators import activity as act
+from pulsekit.operators.notes import alert_notes
 from pulsekit.plans import alerts, cohort, daily, messages
 from pulsekit.sources import lake, schemas, tables
 
@@ -30,7 +31,7 @@ def run_notes(feed: DataFrame, msgs: DataFrame, as_of: datetime, with_alerts: bo
     """The run's notifications with ``created_at`` = the run time ``as_of``."""
     notes = messages.daily_notes(feed, msgs, as_of)
     if with_alerts:
-        notes = notes.unionByName(messages.alert_notes(alerts.anomaly_alerts(alerts.window_series(feed, as_of))))
+        notes = notes.unionByName(alert_notes(alerts.anomaly_alerts(alerts.window_series(feed, as_of))))
     return notes.withColumn("created_at", F.lit(as_of))
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pulsekit.functions.numeric import ctr
 from pulsekit.operators import buckets as bk
 from pulsekit.operators import detectors as det
+from pulsekit.operators.notes import alert_notes
 from pulsekit.plans import alerts as batch
-from pulsekit.plans.messages import alert_notes
 from pulsekit.sources import lake, tables
 from pulsekit.streaming.buckets import app_bucket_updates, feed_bucket_updates, use_rocksdb_state
 from pulsekit.streaming.sinks import run_to_end, upsert_by_key

@@ -86,3 +86,25 @@ def test_outbox_appends_only_new_keys(spark, scratch):
     assert tables.append_notifications(spark, outbox, notes) == 0
     stored = tables.read_outbox(spark, outbox)
     assert stored.count() == 3 and stored.where(F.col("text") == "new text").count() == 0
+
+
+def test_report_jobs_deliver_their_notifications_once(spark, lake_small, scratch):
+    from pulsekit.plans import alerts, daily
+
+    outbox, charts = f"{scratch}/outbox", f"{scratch}/charts"
+    for _ in range(2):
+        report = daily.feed_daily_report(spark, lake_small, outbox_table=outbox, charts_table=charts)
+        daily.app_kpi_comparison(spark, lake_small, outbox_table=outbox)
+        daily.new_users_comparison(spark, lake_small, outbox_table=outbox)
+        found = alerts.feed_anomaly_alerts(spark, lake_small, outbox_table=outbox, charts_table=f"{scratch}/alert_charts")
+    stored = tables.read_outbox(spark, outbox)
+    keys = {(r.report, r.key) for r in stored.collect()}
+    assert {("feed_daily", "all"), ("app_kpi", "all"), ("new_users", "ads"), ("new_users", "organic")} <= keys
+    assert stored.count() == 4 + found.count()
+    assert stored.select("report", "period", "key").distinct().count() == stored.count()
+    points = spark.read.parquet(charts)
+    assert points.count() == 4 * report.count()
+    alert_points = spark.read.parquet(f"{scratch}/alert_charts")
+    assert alert_points.select("metric").distinct().count() == found.select("metric").distinct().count()
+    feed_note = stored.where(F.col("report") == "feed_daily").first().text
+    assert "30 April 2025" in feed_note
