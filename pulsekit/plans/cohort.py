@@ -20,16 +20,18 @@ from pulsekit.operators import activity as act
 from pulsekit.sources import lake, tables
 
 
-def slice_rows_for_day(feed: DataFrame, messages: DataFrame, day: date) -> DataFrame:
+def slice_rows_for_day(feed: DataFrame, messages: DataFrame, day: date, sender_tuples: DataFrame | None = None) -> DataFrame:
     """The slice report rows of one day.
 
     Only the day's events are aggregated (the date predicate reaches the
     Parquet scan as a range); the senders' attribute tuples come from all
-    message history, as the report's user dimension.
+    message history, as the report's user dimension.  ``sender_tuples`` may be
+    a stored tuple table kept current incrementally, which spares the daily
+    job the scan of all message history.
     """
     feed_day = feed.where(on_days([day]))
     messages_day = messages.where(on_days([day]))
-    tuples = act.sender_attribute_tuples(messages)
+    tuples = act.sender_attribute_tuples(messages) if sender_tuples is None else sender_tuples
     return act.slice_by_dimensions(act.user_day_activity(feed_day, messages_day, tuples))
 
 
@@ -84,14 +86,22 @@ def slice_rows_latest_attributes(feed: DataFrame, messages: DataFrame, as_of: da
     return act.slice_by_dimensions(facts)
 
 
-def cohort_slice_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, report_table: str | None = None) -> DataFrame:
+def cohort_slice_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, report_table: str | None = None,
+    sender_tuples_table: str | None = None,
+) -> DataFrame:
     """Daily job: yesterday's slices, stored into the report table (created if absent).
 
     The day's partition of the table is replaced, other days stay as they
-    were; the returned rows are the stored day read back.
+    were; the returned rows are the stored day read back.  With
+    ``sender_tuples_table`` (maintained by the incremental tuple merge) the
+    job reads only the day's events.
     """
     day = report_day(as_of)
-    rows = slice_rows_for_day(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), day)
+    tuples = None
+    if sender_tuples_table:
+        tuples = spark.read.parquet(sender_tuples_table).select("user_id", *act.ATTRIBUTES)
+    rows = slice_rows_for_day(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), day, tuples)
     table = report_table or tables.new_table_path(spark, "cohort_slices")
     tables.create_report_table(spark, table)
     tables.replace_report_days(rows, table)

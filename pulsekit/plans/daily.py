@@ -86,11 +86,20 @@ def new_user_counts(feed: DataFrame) -> DataFrame:
 
 
 def new_users_comparison(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox_table: str | None = None,
+    first_touch_table: str | None = None,
 ) -> DataFrame:
-    """Daily job: new users per source on the report day with their changes, and one notification per source."""
+    """Daily job: new users per source on the report day with their changes, and one notification per source.
+
+    First touches come from all feed history, or from ``first_touch_table``
+    when one is maintained incrementally.
+    """
     day = report_day(as_of)
-    rows = kpis.new_users_comparison(new_user_counts(lake.feed_actions(spark, data_dir)), day).checkpoint(eager=True)
+    if first_touch_table:
+        counts = kpis.new_users_by_day_source(spark.read.parquet(first_touch_table).select("user_id", "start_day", "source"))
+    else:
+        counts = new_user_counts(lake.feed_actions(spark, data_dir))
+    rows = kpis.new_users_comparison(counts, day).checkpoint(eager=True)
     tables.deliver(spark, outbox_table or tables.new_table_path(spark, "notify_outbox"), new_users_notes(rows, day), as_of)
     return rows
 

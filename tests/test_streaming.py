@@ -125,3 +125,15 @@ def test_app_alert_stream_equals_all_time_alerts(spark, lake_tiny, stream_lake):
     arrive(stream_lake["messages"], lk, "message_actions")
     got = stream_alerts.app_alert_stream(spark, lk, target, max_files=2)
     assert_same_rows(got, run_sql(lake_tiny, stream_alerts.APP_ALERT_STREAM_SQL))
+
+
+def test_daily_jobs_accept_incrementally_kept_user_tables(spark, lake_small, scratch):
+    feed, msgs = lake.feed_actions(spark, lake_small), lake.message_actions(spark, lake_small)
+    incremental.merge_first_touch(spark, f"{scratch}/ft", feed, buckets=4)
+    incremental.merge_sender_tuples(spark, f"{scratch}/st", msgs, buckets=4)
+    with_tables = daily.new_users_comparison(spark, lake_small, outbox_table=f"{scratch}/o1", first_touch_table=f"{scratch}/ft")
+    plain = daily.new_users_comparison(spark, lake_small, outbox_table=f"{scratch}/o2")
+    assert_same_rows(with_tables, plain.toPandas())
+    a = cohort.cohort_slice_report(spark, lake_small, report_table=f"{scratch}/r1", sender_tuples_table=f"{scratch}/st")
+    b = cohort.cohort_slice_report(spark, lake_small, report_table=f"{scratch}/r2")
+    assert_same_rows(a, b.toPandas())
