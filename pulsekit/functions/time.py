@@ -19,13 +19,26 @@ def event_date(ts="time") -> Column:
     return F.to_date(_col(ts))
 
 
+def ntz_literal(ts: datetime) -> Column:
+    """``ts`` as a ``timestamp_ntz`` literal, whatever the session or process time zone.
+
+    ``F.lit(datetime)`` makes a session-zone ``TIMESTAMP``; compared with a
+    ``timestamp_ntz`` column it shifts by the session's offset.  The cast of
+    the ISO text is folded to a literal, so range filters still reach the scan.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+EPOCH = datetime(1970, 1, 1)
+
+
 def bucket_start(ts="time", minutes: int = BUCKET_MINUTES) -> Column:
     """Start of the ``minutes``-long bucket holding ``ts``, as ``timestamp_ntz``.
 
     Buckets are aligned to the epoch, so 15-minute buckets start at :00, :15,
     :30 and :45; the arithmetic stays in microseconds, so no time zone enters.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(datetime(1970, 1, 1)), _col(ts))
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), _col(ts))
     offset = F.pmod(micros, F.lit(minutes * 60 * 1_000_000))
     return F.timestamp_add("MICROSECOND", -offset, _col(ts))
 
@@ -46,9 +59,8 @@ def day_start(day: date) -> datetime:
 
 def floor_to_bucket(ts: datetime, minutes: int = BUCKET_MINUTES) -> datetime:
     """Start of the bucket holding ``ts`` (driver-side, for run parameters)."""
-    epoch = datetime(1970, 1, 1)
     width = timedelta(minutes=minutes)
-    return epoch + ((ts - epoch) // width) * width
+    return EPOCH + ((ts - EPOCH) // width) * width
 
 
 def alert_window(as_of: datetime, minutes: int = BUCKET_MINUTES) -> tuple[datetime, datetime]:
@@ -59,7 +71,7 @@ def alert_window(as_of: datetime, minutes: int = BUCKET_MINUTES) -> tuple[dateti
 def time_between(start: datetime, end: datetime, ts="time") -> Column:
     """``start <= ts < end``: a range predicate Parquet can push down and prune on."""
     c = _col(ts)
-    return (c >= F.lit(start)) & (c < F.lit(end))
+    return (c >= ntz_literal(start)) & (c < ntz_literal(end))
 
 
 def on_days(days, ts="time") -> Column:

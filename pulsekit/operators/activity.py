@@ -17,12 +17,10 @@ All aggregation is pushed before the joins, so joins see one row per user-day.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.functions.time import event_date
+from pulsekit.functions.time import EPOCH, event_date, ntz_literal
 
 ATTRIBUTES = ["os", "gender", "age"]
 DIMENSIONS = ["gender", "os", "age"]
@@ -178,8 +176,8 @@ def latest_attributes(*logs: DataFrame, before=None) -> DataFrame:
         rows = part if rows is None else rows.unionByName(part)
     rows = rows.where(F.col("time").isNotNull())
     if before is not None:
-        rows = rows.where(F.col("time") < F.lit(before))
-    micros = F.timestamp_diff("MICROSECOND", F.lit(datetime(1970, 1, 1)), F.col("time"))
+        rows = rows.where(F.col("time") < ntz_literal(before))
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), F.col("time"))
     best = rows.groupBy("user_id").agg(
         F.min(F.struct((-micros).alias("neg_micros"), *[F.col(a) for a in ATTRIBUTES])).alias("_best"),
         F.max("time").alias("last_seen"),

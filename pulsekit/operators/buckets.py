@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.numeric import ctr
-from pulsekit.functions.time import BUCKET_MINUTES, alert_window, bucket_start, time_between, time_label
+from pulsekit.functions.time import BUCKET_MINUTES, alert_window, bucket_start, ntz_literal, time_between, time_label
 from pulsekit.operators.activity import action_counts
 
 FEED_METRICS = ["users_feed", "views", "likes"]
@@ -86,7 +86,7 @@ def bucket_spine(spark, start: datetime, end: datetime, minutes: int = BUCKET_MI
         return spark.createDataFrame([], "ts timestamp_ntz")
     return spark.range(1).select(
         F.explode(
-            F.sequence(F.lit(start), F.lit(end) - F.expr(f"INTERVAL {minutes} MINUTES"), F.expr(f"INTERVAL {minutes} MINUTES"))
+            F.sequence(ntz_literal(start), ntz_literal(end) - F.expr(f"INTERVAL {minutes} MINUTES"), F.expr(f"INTERVAL {minutes} MINUTES"))
         ).alias("ts")
     )
 

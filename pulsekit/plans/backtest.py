@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.time import BUCKET_MINUTES, floor_to_bucket
+from pulsekit.functions.time import BUCKET_MINUTES, floor_to_bucket, ntz_literal
 from pulsekit.operators import buckets as bk
 from pulsekit.operators import detectors as det
 from pulsekit.plans import alerts
@@ -120,8 +120,8 @@ def replay_alert_runs(
     interval = F.expr(f"INTERVAL {minutes} MINUTES")
     run_day = F.date_add("window_day", 1).cast("timestamp_ntz")
     last_of_day = run_day + F.expr(f"INTERVAL {24 * 60 - minutes} MINUTES")
-    lo = F.greatest(F.col("ts") + interval, run_day, F.lit(first))
-    hi = F.least(F.coalesce(F.col("_next"), last_of_day), last_of_day, F.lit(last))
+    lo = F.greatest(F.col("ts") + interval, run_day, ntz_literal(first))
+    hi = F.least(F.coalesce(F.col("_next"), last_of_day), last_of_day, ntz_literal(last))
     alerting = judged.where(F.col("is_alert") == 1).withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_lo") <= F.col("_hi"))
     return alerting.select(
         F.explode(F.sequence("_lo", "_hi", interval)).alias("as_of"), "metric", "ts", "value", "low", "up", "deviation"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit import DEFAULT_AS_OF
-from pulsekit.functions.time import day_start, report_day, time_between
+from pulsekit.functions.time import day_start, ntz_literal, report_day, time_between
 from pulsekit.operators import activity as act
 from pulsekit.operators.notes import alert_notes
 from pulsekit.plans import alerts, cohort, daily, messages
@@ -32,7 +32,7 @@ def run_notes(feed: DataFrame, msgs: DataFrame, as_of: datetime, with_alerts: bo
     notes = messages.daily_notes(feed, msgs, as_of)
     if with_alerts:
         notes = notes.unionByName(alert_notes(alerts.anomaly_alerts(alerts.window_series(feed, as_of))))
-    return notes.withColumn("created_at", F.lit(as_of))
+    return notes.withColumn("created_at", ntz_literal(as_of))
 
 
 def upsert_report_day(spark: SparkSession, feed: DataFrame, msgs: DataFrame, report_table: str, as_of: datetime) -> int:
