@@ -29,23 +29,50 @@ def ntz_literal(ts: datetime) -> Column:
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def literal(value) -> Column:
+    """A literal column; datetimes become ``timestamp_ntz`` (see ``ntz_literal``), other values ``F.lit``."""
+    return ntz_literal(value) if isinstance(value, datetime) else F.lit(value)
+
+
 EPOCH = datetime(1970, 1, 1)
 
 
+def epoch_micros(ts="time") -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, with no time zone involved.
+
+    Built from the date and the clock fields, which a ``timestamp_ntz`` holds
+    as written; ``timestamp_diff`` would first cast to a session-zone
+    ``TIMESTAMP``, which reorders times inside a daylight-saving gap.
+    """
+    c = _col(ts)
+    return (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+        + (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * F.lit(1_000_000)
+        + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+
+
 def bucket_start(ts="time", minutes: int = BUCKET_MINUTES) -> Column:
     """Start of the ``minutes``-long bucket holding ``ts``, as ``timestamp_ntz``.
 
     Buckets are aligned to the epoch, so 15-minute buckets start at :00, :15,
     :30 and :45; the arithmetic stays in microseconds, so no time zone enters.
     """
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), _col(ts))
-    offset = F.pmod(micros, F.lit(minutes * 60 * 1_000_000))
+    offset = F.pmod(epoch_micros(ts), F.lit(minutes * 60 * 1_000_000))
     return F.timestamp_add("MICROSECOND", -offset, _col(ts))
 
 
 def time_label(ts="ts") -> Column:
-    """``HH:mm`` label of a bucket start."""
-    return F.date_format(_col(ts), "HH:mm")
+    """``HH:mm`` label of a bucket start, from its clock fields (``date_format`` would pass
+    through the session zone and relabel a time inside a daylight-saving gap)."""
+    c = _col(ts)
+    return F.format_string("%02d:%02d", F.hour(c), F.minute(c))
+
+
+def minute_label(ts="ts") -> Column:
+    """``yyyy-MM-dd HH:mm`` label of a time, free of the session zone like ``time_label``."""
+    c = _col(ts)
+    return F.concat(F.to_date(c).cast("string"), F.lit(" "), time_label(c))
 
 
 def report_day(as_of: datetime) -> date:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.functions.time import EPOCH, event_date, ntz_literal
+from pulsekit.functions.time import epoch_micros, event_date, ntz_literal
 
 ATTRIBUTES = ["os", "gender", "age"]
 DIMENSIONS = ["gender", "os", "age"]
@@ -177,7 +177,7 @@ def latest_attributes(*logs: DataFrame, before=None) -> DataFrame:
     rows = rows.where(F.col("time").isNotNull())
     if before is not None:
         rows = rows.where(F.col("time") < ntz_literal(before))
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), F.col("time"))
+    micros = epoch_micros("time")
     best = rows.groupBy("user_id").agg(
         F.min(F.struct((-micros).alias("neg_micros"), *[F.col(a) for a in ATTRIBUTES])).alias("_best"),
         F.max("time").alias("last_seen"),

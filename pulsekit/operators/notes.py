@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions import text as tx
-from pulsekit.functions.time import day_start
+from pulsekit.functions.time import day_start, minute_label, ntz_literal
 from pulsekit.operators.kpis import KPI_METRICS
 
 NOTE_COLUMNS = ["report", "period", "key", "text"]
@@ -38,7 +38,7 @@ def feed_report_note(report: DataFrame, day: date) -> DataFrame:
         F.concat(F.lit("Views = "), tx.grouped_int("views")),
         F.concat(F.lit("CTR = "), tx.fixed("ctr", 3)),
     )
-    return row.select(F.lit("feed_daily").alias("report"), F.lit(day_start(day)).alias("period"),
+    return row.select(F.lit("feed_daily").alias("report"), ntz_literal(day_start(day)).alias("period"),
                       F.lit("all").alias("key"), text.alias("text"))
 
 
@@ -56,7 +56,7 @@ def kpi_report_note(comparison: DataFrame, day: date) -> DataFrame:
         value = tx.fixed(f"{m}_value", 2) if m == "ctr" else tx.grouped_int(f"{m}_value")
         lines.append(F.concat(F.lit(f"{KPI_LABELS[m]}: "), value, F.lit(" | "), tx.percent(f"{m}_week"),
                               F.lit(" | "), tx.percent(f"{m}_month")))
-    return row.select(F.lit("app_kpi").alias("report"), F.lit(day_start(day)).alias("period"),
+    return row.select(F.lit("app_kpi").alias("report"), ntz_literal(day_start(day)).alias("period"),
                       F.lit("all").alias("key"), F.concat_ws("\n", *lines).alias("text"))
 
 
@@ -67,14 +67,14 @@ def new_users_notes(comparison: DataFrame, day: date) -> DataFrame:
         tx.grouped_int("new_users"), F.lit(" | vs 6 days ago "), tx.percent("pct_vs_week"),
         F.lit(" | vs 27 days ago "), tx.percent("pct_vs_month"),
     )
-    return comparison.select(F.lit("new_users").alias("report"), F.lit(day_start(day)).alias("period"),
+    return comparison.select(F.lit("new_users").alias("report"), ntz_literal(day_start(day)).alias("period"),
                              F.col("source").alias("key"), text.alias("text"))
 
 
 def alert_notes(alert_rows: DataFrame) -> DataFrame:
     """One notification per alert: metric, current value and deviation from the previous bucket."""
     text = F.concat(
-        F.lit("Alert: metric "), F.col("metric"), F.lit(" at "), F.date_format("ts", "yyyy-MM-dd HH:mm"),
+        F.lit("Alert: metric "), F.col("metric"), F.lit(" at "), minute_label("ts"),
         F.lit("\ncurrent value "), tx.fixed("value", 2),
         F.lit("\ndeviation from the previous bucket "), tx.percent("deviation", 2, already_percent=False),
     )

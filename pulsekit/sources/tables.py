@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from pulsekit.functions.time import literal
 from pulsekit.session import work_dir
 from pulsekit.sources import schemas
 
@@ -120,9 +121,9 @@ def typed_empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def deliver(spark: SparkSession, outbox_path: str, notes: DataFrame, created_at) -> int:
     """Store notifications ``(report, period, key, text)`` stamped with ``created_at``, once per key."""
-    return append_notifications(spark, outbox_path, notes.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz")))
+    return append_notifications(spark, outbox_path, notes.withColumn("created_at", literal(created_at).cast("timestamp_ntz")))
 
 
 def store_run_rows(df: DataFrame, path: str, run_column: str, run_value) -> None:
     """Store a run's rows under ``run_column = run_value``, replacing that run's earlier rows."""
-    write_partitions(df.withColumn(run_column, F.lit(run_value)), path, [run_column])
+    write_partitions(df.withColumn(run_column, literal(run_value)), path, [run_column])
