@@ -38,8 +38,16 @@ def message_row_problem():
 
 
 def _write(clean: DataFrame, quarantined: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    tables.write_partitions(clean, clean_path, ["event_date"])
-    quarantined.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+    """Write both tables, each rebalanced on its partition column first.
+
+    Without it every task writes one file for every day it holds, so raw
+    files that are not ordered by time give tasks x days small files.  The
+    rebalance shuffles rows by day and lets adaptive execution split a hot
+    day into several files of the advisory size and merge small days, so the
+    file count follows the data volume.
+    """
+    tables.write_partitions(clean.hint("rebalance", "event_date"), clean_path, ["event_date"])
+    quarantined.hint("rebalance", "reason").write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
 
 
 def load_feed(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
