@@ -37,7 +37,9 @@ def _alert_stream(spark: SparkSession, updates: DataFrame, series_of, target: st
         upsert_by_key(spark, batch.withColumn("_part", F.to_date("ts")), bucket_table, ["ts"], "_part")
         found = judged_alerts(series_of(spark.read.parquet(bucket_table))).checkpoint(eager=True)
         found.write.mode("overwrite").parquet(alert_table)
-        notes = alert_notes(found).withColumn("created_at", F.current_timestamp().cast("timestamp_ntz"))
+        # Delivery time as UTC wall-clock time, whatever the session time zone.
+        delivered = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        notes = alert_notes(found).withColumn("created_at", delivered)
         tables.append_notifications(spark, outbox, notes)
 
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(write), f"{target}/checkpoint")
