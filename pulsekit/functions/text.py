@@ -23,9 +23,15 @@ def grouped_int(x) -> Column:
     return or_missing(F.format_number(F.rint(_col(x).cast("double")), 0))
 
 
+def _decimal(value: Column, digits: int) -> Column:
+    """``value`` with ``digits`` places, halves to even; NULL stays NULL (``format_string``
+    would print a NULL argument as the text ``null`` cut to the precision)."""
+    return F.when(value.isNotNull(), F.format_string(f"%.{digits}f", round_half_even(value, digits)))
+
+
 def fixed(x, digits: int) -> Column:
     """Plain decimal with ``digits`` places and no grouping (``4185.00``), halves to even."""
-    return or_missing(F.format_string(f"%.{digits}f", round_half_even(_col(x).cast("double"), digits)))
+    return or_missing(_decimal(_col(x).cast("double"), digits))
 
 
 def grouped_fixed(x, digits: int) -> Column:
@@ -41,7 +47,7 @@ def percent(x, digits: int = 2, already_percent: bool = True) -> Column:
     value = _col(x).cast("double")
     if not already_percent:
         value = value * F.lit(100.0)
-    return or_missing(F.concat(F.format_string(f"%.{digits}f", round_half_even(value, digits)), F.lit("%")))
+    return or_missing(F.concat(_decimal(value, digits), F.lit("%")))
 
 
 def long_date(d) -> Column:
