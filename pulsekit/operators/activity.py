@@ -90,10 +90,36 @@ def sender_day_facts(messages: DataFrame, tuples: DataFrame | None = None) -> Da
     cover all message history (by default derived from ``messages``).
     """
     tuples = sender_attribute_tuples(messages) if tuples is None else tuples
-    sent = user_day_messages_sent(messages)
-    received = user_day_messages_received(messages).withColumnRenamed("receiver_id", "user_id")
-    facts = sent.join(received, ["user_id", "event_date"], "left").fillna(0, RECEIVED_MEASURES)
-    return facts.join(tuples, "user_id")
+    return message_day_facts(messages).join(tuples, "user_id")
+
+
+def message_day_facts(messages: DataFrame) -> DataFrame:
+    """Sent and received counts of every sender-day, from one pass over the messages.
+
+    Each message is counted twice, once as its sender's (partner: the
+    recipient) and once as its recipient's (partner: the sender).  Grouping on
+    ``(user, day, role, partner)`` spreads a hot recipient over its senders;
+    the second grouping folds the roles into one row per user-day and keeps
+    the days the user sent on, received counts defaulting to 0.  This replaces
+    two scans, two aggregations and their join with one scan and one chain.
+    """
+    sides = F.array(
+        F.struct(F.col("user_id").alias("uid"), F.lit(True).alias("sent"), F.col("receiver_id").alias("partner")),
+        F.struct(F.col("receiver_id").alias("uid"), F.lit(False).alias("sent"), F.col("user_id").alias("partner")),
+    )
+    roles = timed(messages).select("event_date", F.inline(sides)).where(F.col("uid").isNotNull())
+    pairs = roles.groupBy("uid", "event_date", "sent", "partner").agg(F.count(F.lit(1)).alias("n"))
+    sent, has_partner = F.col("sent"), F.col("partner").isNotNull()
+    return (
+        pairs.groupBy(F.col("uid").alias("user_id"), "event_date")
+        .agg(
+            F.sum(F.when(sent, F.col("n"))).alias("messages_sent"),
+            F.count_if(sent & has_partner).alias("users_sent"),
+            F.coalesce(F.sum(F.when(~sent, F.col("n"))), F.lit(0)).alias("messages_received"),
+            F.count_if(~sent & has_partner).alias("users_received"),
+        )
+        .where(F.col("messages_sent").isNotNull())
+    )
 
 
 def merge_user_day(feed_facts: DataFrame, message_facts: DataFrame) -> DataFrame:
