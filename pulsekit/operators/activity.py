@@ -93,7 +93,7 @@ def sender_day_facts(messages: DataFrame, tuples: DataFrame | None = None) -> Da
     return message_day_facts(messages).join(tuples, "user_id")
 
 
-def message_day_facts(messages: DataFrame) -> DataFrame:
+def message_day_facts(messages: DataFrame, senders_only: bool = True) -> DataFrame:
     """Sent and received counts of every sender-day, from one pass over the messages.
 
     Each message is counted twice, once as its sender's (partner: the
@@ -102,6 +102,8 @@ def message_day_facts(messages: DataFrame) -> DataFrame:
     the second grouping folds the roles into one row per user-day and keeps
     the days the user sent on, received counts defaulting to 0.  This replaces
     two scans, two aggregations and their join with one scan and one chain.
+    With ``senders_only=False`` days a user only received on are kept too,
+    with NULL sent counts.
     """
     sides = F.array(
         F.struct(F.col("user_id").alias("uid"), F.lit(True).alias("sent"), F.col("receiver_id").alias("partner")),
@@ -110,16 +112,13 @@ def message_day_facts(messages: DataFrame) -> DataFrame:
     roles = timed(messages).select("event_date", F.inline(sides)).where(F.col("uid").isNotNull())
     pairs = roles.groupBy("uid", "event_date", "sent", "partner").agg(F.count(F.lit(1)).alias("n"))
     sent, has_partner = F.col("sent"), F.col("partner").isNotNull()
-    return (
-        pairs.groupBy(F.col("uid").alias("user_id"), "event_date")
-        .agg(
-            F.sum(F.when(sent, F.col("n"))).alias("messages_sent"),
-            F.count_if(sent & has_partner).alias("users_sent"),
-            F.coalesce(F.sum(F.when(~sent, F.col("n"))), F.lit(0)).alias("messages_received"),
-            F.count_if(~sent & has_partner).alias("users_received"),
-        )
-        .where(F.col("messages_sent").isNotNull())
+    facts = pairs.groupBy(F.col("uid").alias("user_id"), "event_date").agg(
+        F.sum(F.when(sent, F.col("n"))).alias("messages_sent"),
+        F.when(F.count_if(sent) > 0, F.count_if(sent & has_partner)).alias("users_sent"),
+        F.coalesce(F.sum(F.when(~sent, F.col("n"))), F.lit(0)).alias("messages_received"),
+        F.count_if(~sent & has_partner).alias("users_received"),
     )
+    return facts.where(F.col("messages_sent").isNotNull()) if senders_only else facts
 
 
 def merge_user_day(feed_facts: DataFrame, message_facts: DataFrame) -> DataFrame:

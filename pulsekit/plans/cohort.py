@@ -44,10 +44,9 @@ def slice_rows_receive_only(feed: DataFrame, messages: DataFrame, day: date) ->
     """
     feed_day = feed.where(on_days([day]))
     messages_day = messages.where(on_days([day]))
-    sender_facts = act.sender_day_facts(messages_day, act.sender_attribute_tuples(messages))
-    received = act.user_day_messages_received(messages_day).withColumnRenamed("receiver_id", "user_id")
-    senders = act.user_day_messages_sent(messages_day).select("user_id", "event_date")
-    receive_only = received.join(senders, ["user_id", "event_date"], "left_anti")
+    facts = act.message_day_facts(messages_day, senders_only=False)
+    sender_facts = facts.where(F.col("messages_sent").isNotNull()).join(act.sender_attribute_tuples(messages), "user_id")
+    receive_only = facts.where(F.col("messages_sent").isNull())
     receive_facts = receive_only.join(act.reported_attribute_tuples(feed, messages), "user_id").select(
         "user_id", *act.ATTRIBUTES, "event_date", F.lit(0).cast("long").alias("messages_sent"),
         F.lit(0).cast("long").alias("users_sent"), "messages_received", "users_received",
