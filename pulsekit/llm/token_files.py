@@ -8,42 +8,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pulsekit.session import work_dir
 
-#: How byte-level BPE splits a text; no token crosses a piece.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Stands for a null doc_id in the files.
 NO_ID = -(1 << 63)
 
 
-class Encoder:
-    """Encodes texts with a tokenizer file, each distinct piece only once while it is remembered."""
-
-    def __init__(self, path: str, remembered: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.remembered, self.known = remembered, {}
-
-    def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        pieces = PIECES.findall(text)
-        if len(self.known) > self.remembered:
-            self.known = {}
-        if new := list({p for p in pieces if p not in self.known}):
-            for piece, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[piece] = code.ids
-        return [i for p in pieces for i in self.known[p]]
-
-
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, width: int = 2) -> list[tuple[int, int]]:
     """Write the ids of ``docs`` (doc_id, text) in ascending doc_id order; return (part, tokens).
 
@@ -58,11 +34,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         names = {kind: f"{base}/{kind}-{part:06d}" for kind in ("tokens", "offsets", "ids")}
         files = {kind: store.open_output_stream(f"{name}.{attempt}") for kind, name in names.items()}
-        encoder, at = Encoder(tokenizer), 0
+        encoder, at = Tokenizer.from_file(tokenizer), 0
         files["offsets"].write(np.zeros(1, "<i8").tobytes())
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = [*encoder.encode(text or ""), end_id]
+            codes = encoder.encode_batch_fast([t or "" for t in batch["text"]], add_special_tokens=False)
+            for doc_id, code in zip(batch["doc_id"], codes):
+                ids = [*code.ids, end_id]
                 at += len(ids)
                 files["tokens"].write(np.array(ids, f"<u{width}").tobytes())
                 files["offsets"].write(np.int64(at).tobytes())
