@@ -202,6 +202,7 @@ def latest_attributes(*logs: DataFrame, before=None) -> DataFrame:
     rows = rows.where(F.col("time").isNotNull())
     if before is not None:
         rows = rows.where(F.col("time") < ntz_literal(before))
+    rows = rows.groupBy("user_id", *ATTRIBUTES).agg(F.max("time").alias("time"))
     micros = epoch_micros("time")
     best = rows.groupBy("user_id").agg(
         F.min(F.struct((-micros).alias("neg_micros"), *[F.col(a) for a in ATTRIBUTES])).alias("_best"),

@@ -123,13 +123,15 @@ def kpi_comparison(kpis: DataFrame, day: date, week: int = 7, month: int = 28, d
 def user_first_touch(feed: DataFrame) -> DataFrame:
     """Each user's earliest timed feed row: ``first_time``, ``start_day`` and its ``source``.
 
-    Ties on the time go to the smallest source, NULL first.  ``min`` over the
-    struct ``(time, source)`` orders exactly so and reduces each user to one
-    row per partition before the shuffle, so a user with millions of rows
-    costs no more than any other.
+    Ties on the time go to the smallest source, NULL first.  The log is first
+    hashed down to one time per user and source, so it is never sorted and a
+    user with millions of rows costs no more than any other; ``min`` over the
+    struct ``(time, source)`` then picks the row.
     """
     return (
         feed.where(F.col("time").isNotNull())
+        .groupBy("user_id", "source")
+        .agg(F.min("time").alias("time"))
         .groupBy("user_id")
         .agg(F.min(F.struct("time", "source")).alias("_first"))
         .select(

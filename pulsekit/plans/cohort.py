@@ -91,8 +91,9 @@ def cohort_slice_report(
 ) -> DataFrame:
     """Daily job: yesterday's slices, stored into the report table (created if absent).
 
-    The day's partition of the table is replaced, other days stay as they
-    were; the returned rows are the stored day read back.  With
+    The day's partition of the table is replaced, also by nothing on a day
+    without events; other days stay as they were. A new table has 64-bit
+    measures, an existing 32-bit one keeps its type and refuses larger sums; the returned rows are the stored day read back.  With
     ``sender_tuples_table`` (maintained by the incremental tuple merge) the
     job reads only the day's events.
     """
@@ -102,9 +103,9 @@ def cohort_slice_report(
         tuples = spark.read.parquet(sender_tuples_table).select("user_id", *act.ATTRIBUTES)
     rows = slice_rows_for_day(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), day, tuples)
     table = report_table or tables.new_table_path(spark, "cohort_slices")
-    tables.create_report_table(spark, table)
-    tables.replace_report_days(rows, table)
-    stored = tables.read_report_table(spark, table).where(F.col("event_date") == F.lit(day))
+    measures = tables.measure_type(spark, table)
+    tables.replace_day(tables.as_report_rows(rows, measures), table, "event_date", day)
+    stored = tables.read_report_table(spark, table, measures).where(F.col("event_date") == F.lit(day))
     return stored.select(
         "event_date", "dimension", "dimension_value", *[F.col(m).cast("long").alias(m) for m in act.SLICE_MEASURES]
     )

@@ -39,7 +39,8 @@ def upsert_report_day(spark: SparkSession, feed: DataFrame, msgs: DataFrame, rep
     """Replace the report day in the slice table (creating it if absent); returns the rows written."""
     day = report_day(as_of)
     tables.create_report_table(spark, report_table)
-    tables.replace_report_days(cohort.slice_rows_for_day(feed, msgs, day), report_table)
+    rows = tables.as_report_rows(cohort.slice_rows_for_day(feed, msgs, day))
+    tables.replace_day(rows, report_table, "event_date", day)
     return tables.read_report_table(spark, report_table).where(F.col("event_date") == F.lit(day)).count()
 
 
@@ -58,7 +59,7 @@ def outbox_append(spark: SparkSession, data_dir: str, outbox_table: str, as_of:
 
 def store_report(df: DataFrame, path: str, day: date) -> None:
     """Store a report's rows for one run day, replacing that day's earlier rows."""
-    tables.write_partitions(df.withColumn("report_day", F.lit(day)), path, ["report_day"])
+    tables.replace_day(df.withColumn("report_day", F.lit(day)), path, "report_day", day)
 
 
 def stored_rows(spark: SparkSession, path: str, day: date) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pulsekit.functions.time import literal
-from pulsekit.session import work_dir
+from pulsekit.session import checkpoint_root, work_dir
 from pulsekit.sources import schemas
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -42,6 +42,31 @@ def write_partitions(df: DataFrame, path: str, partition_cols) -> None:
     )
 
 
+def replace_day(rows: DataFrame, path: str, column: str, day) -> None:
+    """Replace the partition ``column = day``, also when there are no rows for it.
+
+    The rows are computed before anything is written, so a failing job leaves the table as it was.
+    """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    if rows.isEmpty():
+        rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+    else:
+        write_partitions(rows, path, [column])
+
+
+def measure_type(spark: SparkSession, path: str) -> T.DataType:
+    """Type of the measures a report table holds; 64-bit for one without files."""
+    if not path_exists(spark, path):
+        return T.LongType()
+    try:
+        return spark.read.parquet(path).schema[schemas.SLICE_MEASURES[0]].dataType
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return T.LongType()
+
+
 def create_report_table(spark: SparkSession, path: str) -> None:
     """Create the empty slice report table, partitioned by ``event_date``, unless it exists."""
     if path_exists(spark, path):
@@ -49,8 +74,9 @@ def create_report_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], schemas.COHORT_SLICES).write.mode("ignore").partitionBy("event_date").parquet(path)
 
 
-def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.COHORT_SLICES).parquet(path).select(*schemas.COHORT_SLICES.fieldNames())
+def read_report_table(spark: SparkSession, path: str, measures: T.DataType = T.IntegerType()) -> DataFrame:
+    fields = [T.StructField(f.name, measures if f.name in schemas.SLICE_MEASURES else f.dataType) for f in schemas.COHORT_SLICES]
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*schemas.COHORT_SLICES.fieldNames())
 
 
 def checked_int32(col: str):
@@ -62,13 +88,13 @@ def checked_int32(col: str):
     ).cast("int").alias(col)
 
 
-def as_report_rows(rows: DataFrame) -> DataFrame:
-    """Slice rows in the report table's column order and types."""
+def as_report_rows(rows: DataFrame, measures: T.DataType = T.IntegerType()) -> DataFrame:
+    """Slice rows in the report table's column order and types; 32-bit measures are checked."""
     return rows.select(
         F.col("event_date").cast("date"),
         F.col("dimension").cast("string"),
         F.col("dimension_value").cast("string"),
-        *[checked_int32(m) for m in schemas.SLICE_MEASURES],
+        *[checked_int32(m) if measures == T.IntegerType() else F.col(m).cast(measures).alias(m) for m in schemas.SLICE_MEASURES],
     )
 
 
@@ -115,10 +141,6 @@ def append_notifications(spark: SparkSession, outbox_path: str, notes: DataFrame
     return appended
 
 
-def typed_empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def deliver(spark: SparkSession, outbox_path: str, notes: DataFrame, created_at) -> int:
     """Store notifications ``(report, period, key, text)`` stamped with ``created_at``, once per key."""
     return append_notifications(spark, outbox_path, notes.withColumn("created_at", literal(created_at).cast("timestamp_ntz")))
