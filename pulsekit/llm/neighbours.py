@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 FOUND = "query_id long, vec_id long, score double"
 
 
-def search_block(queries: np.ndarray, vectors: np.ndarray, wanted: int, lines: int = 48, threshold: float = 0.6, verify: float = 0.08, seed: int = 5):
+def search_block(queries: np.ndarray, vectors: np.ndarray, wanted: int, lines: int = 48, threshold: float = 0.6, verify: float = 0.3, seed: int = 5):
     """For each query, candidates among ``vectors`` and their exact distances.
 
     Every vector is projected on ``lines`` random lines and each projection is sorted. A window
