@@ -30,19 +30,28 @@ def words_of(text: str | None) -> set[str]:
     return {w.strip(".,;:!?\"'()") for w in set((text or "").lower().split())}
 
 
-def fit(texts: list[tuple[set[str], set[str], int]], rounds: int = 400, fairness: float = 5.0, decay: float = 1e-3) -> tuple[dict[str, float], float]:
+Example = tuple[np.ndarray, np.ndarray, int]
+
+
+def flat(groups: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the group and value of each entry of ``groups``."""
+    lengths = np.array([len(g) for g in groups], np.int64)
+    return np.repeat(np.arange(len(groups)), lengths), np.concatenate([np.empty(0, np.int32), *groups])
+
+
+def fit(names: list[str], texts: list[Example], rounds: int = 400, fairness: float = 5.0, decay: float = 1e-3) -> tuple[dict[str, float], float]:
     """Weights and bias of a logistic model from (features, features after the swap, label).
 
-    The loss adds ``fairness`` times the squared change of the score under the swap, so
-    weight moves away from identity terms even where they come with the label.
+    Features are positions in ``names``. The loss adds ``fairness`` times the squared change
+    of the score under the swap, so weight moves away from identity terms even where they
+    come with the label.
     """
-    names = {f: i for i, f in enumerate(sorted({f for a, b, _ in texts for f in a | b}))}
-    rows = np.array([i for i, (a, _, _) in enumerate(texts) for _ in a], np.int64)
-    cols = np.array([names[f] for a, _, _ in texts for f in a], np.int64)
-    moved = [(a, b) for a, b, _ in texts if a != b]
-    d_rows = np.array([i for i, (a, b) in enumerate(moved) for _ in a ^ b], np.int64)
-    d_cols = np.array([names[f] for a, b in moved for f in a ^ b], np.int64)
-    d_sign = np.array([1.0 if f in a else -1.0 for a, b in moved for f in a ^ b])
+    rows, cols = flat([own for own, _, _ in texts])
+    moved = [(own, swapped) for own, swapped, _ in texts if not np.array_equal(own, swapped)]
+    lost_rows, lost = flat([np.setdiff1d(own, swapped, assume_unique=True) for own, swapped in moved])
+    new_rows, new = flat([np.setdiff1d(swapped, own, assume_unique=True) for own, swapped in moved])
+    d_rows, d_cols = np.concatenate([lost_rows, new_rows]), np.concatenate([lost, new])
+    d_sign = np.repeat([1.0, -1.0], [len(lost), len(new)])
     y = np.array([label for _, _, label in texts], float)
     share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     w, bias = np.zeros(len(names)), 0.0
@@ -57,11 +66,11 @@ def fit(texts: list[tuple[set[str], set[str], int]], rounds: int = 400, fairness
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return {f: float(w[i]) for f, i in names.items() if abs(w[i]) > 1e-3}, float(bias)
+    return {f: float(x) for f, x in zip(names, w) if abs(x) > 1e-3}, float(bias)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: int) -> list[tuple[set[str], set[str], int]]:
-    """Features of at most ``sample`` labelled documents, of the ``vocabulary`` beginnings that tell labels apart best.
+def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: int) -> tuple[list[str], list[Example]]:
+    """The ``vocabulary`` beginnings that tell labels apart best, and their places in at most ``sample`` labelled documents.
 
     A fifth of the documents, by the checksum of doc_id, is held out.
     """
@@ -85,10 +94,20 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: i
     n = {r.toxic: r.n for r in read_rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     counts = read_rows.select("toxic", F.explode("own").alias("f")).groupBy("f").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
     gap = F.abs(F.col("bad") / max(n.get(1, 0), 1) - (F.col("all") - F.col("bad")) / max(n.get(0, 0), 1))
-    best = {r.f for r in counts.where("all > 1").orderBy(gap.desc(), "f").limit(vocabulary).collect()}
-    keep = F.array(*map(F.lit, sorted(best))) if best else F.array().cast("array<string>")
-    rows = read_rows.select("toxic", F.array_intersect("own", keep), F.array_intersect(F.coalesce("swapped", "own"), keep)).collect()
-    return [(set(own), set(swapped), toxic) for toxic, own, swapped in rows]
+    names = sorted(r.f for r in counts.where("all > 1").orderBy(gap.desc(), "f").limit(vocabulary).collect())
+    place = {f: i for i, f in enumerate(names)}
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def places(found) -> bytes:
+            return np.array(sorted(place[f] for f in found if f in place), np.int32).tobytes()
+
+        for batch in batches:
+            own = [places(fs) for fs in batch["own"]]
+            swapped = [same if fs is None else places(fs) for same, fs in zip(own, batch["swapped"])]
+            yield pd.DataFrame({"own": own, "swapped": swapped, "toxic": batch["toxic"]})
+
+    rows = read_rows.drop("doc_id").mapInPandas(encode, "own binary, swapped binary, toxic int").collect()
+    return names, [(np.frombuffer(own, np.int32), np.frombuffer(swapped, np.int32), toxic) for own, swapped, toxic in rows]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, vocabulary: int = 1_000) -> DataFrame:
@@ -97,8 +116,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, voc
     Labels other than 0 and 1 are ignored; of repeated labels the larger counts. Without
     any labels every score is 0. Whole texts are read; a null text scores like the empty one.
     """
-    rows = training_rows(docs, labels, sample, vocabulary)
-    weights, bias = fit(rows) if rows else ({}, -1e3)
+    names, rows = training_rows(docs, labels, sample, vocabulary)
+    weights, bias = fit(names, rows) if rows else ({}, -1e3)
     known = set(weights)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

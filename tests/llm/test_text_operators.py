@@ -166,7 +166,10 @@ def test_identity_terms_do_not_carry_toxicity():
     texts = [({"muslims", "idiot"}, 1)] * 30 + [({"muslims", "people"}, 0)] * 2 + [({"people", "nice"}, 0)] * 40 + [({"christians", "people"}, 0)] * 20
     pairs = [(toxicity.features(w), toxicity.features({toxicity.SWAP.get(x, x) for x in w}), y) for w, y in texts]
     score = lambda model, words: model[1] + sum(model[0].get(f, 0) for f in toxicity.features(words))
-    fair, plain = toxicity.fit(pairs), toxicity.fit(pairs, fairness=0)
+    names = sorted({f for a, b, _ in pairs for f in a | b})
+    places = lambda found: np.array(sorted(map(names.index, found)), np.int32)
+    rows = [(places(a), places(b), y) for a, b, y in pairs]
+    fair, plain = toxicity.fit(names, rows), toxicity.fit(names, rows, fairness=0)
     neutral = {"muslims"}
     assert score(fair, neutral) < score(plain, neutral)
     assert score(fair, {"idiot"}) > 0 > score(fair, {"muslims", "people"})
