@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.time import BUCKET_MINUTES, floor_to_bucket, ntz_literal
+from pulsekit.functions.time import BUCKET_MINUTES, day_start, floor_to_bucket, ntz_literal, time_between
 from pulsekit.operators import buckets as bk
 from pulsekit.operators import detectors as det
 from pulsekit.plans import alerts
@@ -131,7 +131,9 @@ def replay_alert_runs(
 def alert_run_replay(
     spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 3, 2), last_run: datetime = datetime(2025, 5, 1)
 ) -> DataFrame:
-    series = bk.metric_series(bk.feed_bucket_counts(lake.feed_actions(spark, data_dir)), bk.FEED_METRICS)
+    """Every alert the runs from ``first_run`` to ``last_run`` would have sent; reads only the events those runs look at."""
+    seen = time_between(day_start(first_run.date()) - timedelta(days=1), last_run + timedelta(minutes=BUCKET_MINUTES))
+    series = bk.metric_series(bk.feed_bucket_counts(lake.feed_actions(spark, data_dir).where(seen)), bk.FEED_METRICS)
     return replay_alert_runs(series, first_run, last_run)
 
 
