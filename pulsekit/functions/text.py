@@ -34,11 +34,6 @@ def fixed(x, digits: int) -> Column:
     return or_missing(_decimal(_col(x).cast("double"), digits))
 
 
-def grouped_fixed(x, digits: int) -> Column:
-    """Decimal with comma grouping and ``digits`` places (``1,234.50``), halves to even."""
-    return or_missing(F.format_number(round_half_even(_col(x).cast("double"), digits), digits))
-
-
 def percent(x, digits: int = 2, already_percent: bool = True) -> Column:
     """A percentage with ``digits`` places and a sign: ``-16.67%``.
 

@@ -140,19 +140,20 @@ def backfill_report(
     last_day: date,
     chunk_days: int = 7,
     max_chunks: int | None = None,
-    progress_table: str | None = None,
+    name: str = "backfill",
 ) -> int:
     """Rebuild the report days ``first_day..last_day`` in chunks, resumably.
 
     Each chunk is one Spark job over the chunk's events (the time range is
     pushed to the scan) and commits its days at once; finished days are
-    recorded in ``progress_table`` and skipped by a rerun, so a stopped
-    backfill resumes where it stopped and never rewrites a finished day.
+    recorded under the backfill's ``name`` and skipped by a rerun of that name,
+    so a stopped backfill resumes where it stopped and never rewrites a finished
+    day.  A new name rebuilds the range, as after more events have arrived.
     ``max_chunks`` bounds the work of one invocation.  The senders' attribute
     tuples (all history) are computed once and checkpointed.  Returns the
     number of chunks processed.
     """
-    progress_table = progress_table or f"{report_table.rstrip('/')}_backfill_progress"
+    progress_table = f"{report_table.rstrip('/')}_progress_{name}"
     tables.create_report_table(spark, report_table)
     done: set = set()
     if tables.path_exists(spark, progress_table):
@@ -184,10 +185,14 @@ def cohort_report_backfill(
     first_day: date = date(2025, 3, 1),
     last_day: date = date(2025, 4, 30),
     chunk_days: int = 7,
+    name: str = "backfill",
 ) -> DataFrame:
-    """Rebuild a range of days of an existing report table; returns the whole table."""
+    """Rebuild a range of days of an existing report table; returns the whole table.
+
+    The same ``name`` resumes a stopped backfill, a new one starts over.
+    """
     feed, msgs = lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir)
-    backfill_report(spark, feed, msgs, report_table, first_day, last_day, chunk_days)
+    backfill_report(spark, feed, msgs, report_table, first_day, last_day, chunk_days, name=name)
     return tables.read_report_table(spark, report_table)
 
 

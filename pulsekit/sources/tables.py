@@ -129,12 +129,10 @@ def append_notifications(spark: SparkSession, outbox_path: str, notes: DataFrame
         F.col("text").cast("string"),
         F.col("created_at").cast("timestamp_ntz"),
     ).dropDuplicates(schemas.OUTBOX_KEY)
-    try:
+    if path_exists(spark, outbox_path):
         held = read_outbox(spark, outbox_path).select(*schemas.OUTBOX_KEY)
-        fresh = notes.join(held, schemas.OUTBOX_KEY, "left_anti")
-    except AnalysisException:
-        fresh = notes
-    fresh = fresh.checkpoint(eager=True)
+        notes = notes.join(held, schemas.OUTBOX_KEY, "left_anti")
+    fresh = notes.checkpoint(eager=True)
     appended = fresh.count()
     if appended:
         fresh.write.mode("append").parquet(outbox_path)

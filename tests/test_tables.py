@@ -108,3 +108,17 @@ def test_report_jobs_deliver_their_notifications_once(spark, lake_small, scratch
     assert alert_points.select("metric").distinct().count() == found.select("metric").distinct().count()
     feed_note = stored.where(F.col("report") == "feed_daily").first().text
     assert "30 April 2025" in feed_note
+
+
+def test_a_new_backfill_rebuilds_finished_days(spark, lake_small, scratch):
+    feed, msgs = lake.feed_actions(spark, lake_small), lake.message_actions(spark, lake_small)
+    table, day = f"{scratch}/report", date(2025, 4, 30)
+
+    def views():
+        return tables.read_report_table(spark, table).where("dimension = 'os'").agg(F.sum("views")).first()[0]
+
+    assert runs.backfill_report(spark, feed.where("user_id % 2 = 0"), msgs, table, day, day) == 1
+    early = views()
+    assert runs.backfill_report(spark, feed, msgs, table, day, day) == 0
+    assert runs.backfill_report(spark, feed, msgs, table, day, day, name="late-events") == 1
+    assert views() > early
