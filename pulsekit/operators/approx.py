@@ -24,12 +24,8 @@ def approx_distinct(col: str, lg_k: int = DEFAULT_LG_K):
 
 
 def approx_daily_active_users(feed: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Exact and approximate DAU per day with feed rows.
-
-    The exact count needs each day's distinct users anyway, so the sketches are built from those.
-    """
-    users = feed.where(F.col("time").isNotNull()).select(F.to_date("time").alias("date"), "user_id").distinct()
-    return users.groupBy("date").agg(F.count("user_id").alias("dau_exact"), approx_distinct("user_id", lg_k).alias("dau_approx"))
+    """Approximate DAU per day with feed rows; only sketches are shuffled."""
+    return feed.where(F.col("time").isNotNull()).groupBy(F.to_date("time").alias("date")).agg(approx_distinct("user_id", lg_k).alias("dau_approx"))
 
 
 def approx_bucket_users(feed: DataFrame, lg_k: int = DEFAULT_LG_K, minutes: int = BUCKET_MINUTES) -> DataFrame:

@@ -15,7 +15,7 @@ def test_approx_daily_active_users(spark, request, lake_name):
     got = quality.approx_daily_active_users(spark, lake_dir).collect()
     exact = {r.date: r.dau for r in daily.daily_feed_metrics(spark, lake_dir).collect()}
     assert {r.date for r in got} == set(exact)
-    assert all(r.dau_exact == exact[r.date] and _within(r.dau_approx, r.dau_exact) for r in got)
+    assert all(_within(r.dau_approx, exact[r.date]) for r in got)
 
 
 @pytest.mark.parametrize("lake_name", ["lake_small", "lake_odd"])

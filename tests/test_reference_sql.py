@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsekit.plans import alerts, cohort, daily
+from pulsekit.plans import alerts, cohort, daily, engagement
 from tests.frames import assert_same_rows, run_sql
 
 CASES = {
@@ -41,6 +41,11 @@ CASES = {
     "user_first_touch": (daily.user_first_touch, daily.USER_FIRST_TOUCH_SQL),
     "new_users_by_day_source": (daily.new_users_by_day_source, daily.NEW_USERS_BY_DAY_SOURCE_SQL),
     "new_users_period_over_period": (daily.new_users_period_over_period, daily.NEW_USERS_PERIOD_OVER_PERIOD_SQL),
+    "rolling_active_users": (engagement.rolling_active_users, engagement.ROLLING_ACTIVE_USERS_SQL),
+    "user_retention": (engagement.user_retention, engagement.USER_RETENTION_SQL),
+    "user_sessions": (engagement.user_sessions, engagement.USER_SESSIONS_SQL),
+    "weekly_user_flow": (engagement.weekly_user_flow, engagement.WEEKLY_USER_FLOW_SQL),
+    "alert_breakdown": (engagement.alert_breakdown, engagement.ALERT_BREAKDOWN_SQL),
 }
 
 
