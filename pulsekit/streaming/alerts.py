@@ -1,19 +1,23 @@
-"""Streaming alert jobs: judge buckets as they close and deliver each alert once.
-
-Each micro-batch upserts the changed buckets into a bucket table, judges the
-series again with the interquartile detector (every bucket as when it was
-newest) and stores the alerts; new alert keys ``('alert', ts, metric)`` are
-appended to the outbox, so a replayed micro-batch or a restart never delivers
-an alert twice.  Bucket tables grow with the time span, not with the events,
-so judging the stored series per micro-batch stays cheap.
+"""Streaming alert jobs: judge buckets once they have closed and deliver each alert once.
+
+Each micro-batch upserts the changed buckets into a bucket table. When a run has read all
+that has arrived, the series is judged with the interquartile detector (every bucket as when
+it was newest) and the alerts of closed buckets go to the outbox. A bucket has closed when
+the run's time ``as_of`` has passed its end, so neither a half-read log nor a future-dated
+event makes an alert early. New keys ``('alert', ts, metric)`` are appended, so a replay or
+restart never delivers an alert twice, and a run that stopped before its delivery is made up
+for by the next one.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.functions.numeric import ctr
+from pulsekit.functions.time import BUCKET_MINUTES, ntz_literal
 from pulsekit.operators import buckets as bk
 from pulsekit.operators import detectors as det
 from pulsekit.operators.notes import alert_notes
@@ -28,35 +32,39 @@ def judged_alerts(series: DataFrame, a: float = 3.0, n: int = 5) -> DataFrame:
     return det.alerts_of(det.with_deviation(det.iqr_bands(series, a=a, n=n)))
 
 
-def _alert_stream(spark: SparkSession, updates: DataFrame, series_of, target: str, outbox_table: str | None) -> DataFrame:
+def _alert_stream(spark: SparkSession, updates: DataFrame, series_of, target: str, outbox_table: str | None, as_of: datetime | None) -> DataFrame:
     bucket_table, alert_table = f"{target}/buckets", f"{target}/alerts"
-    outbox = outbox_table or f"{target}/outbox"
     use_rocksdb_state(spark)
 
     def write(batch: DataFrame, epoch: int) -> None:
         upsert_by_key(spark, batch.withColumn("_part", F.to_date("ts")), bucket_table, ["ts"], "_part")
-        found = judged_alerts(series_of(spark.read.parquet(bucket_table))).checkpoint(eager=True)
-        found.write.mode("overwrite").parquet(alert_table)
-        # Delivery time as UTC wall-clock time, whatever the session time zone.
-        delivered = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        notes = alert_notes(found).withColumn("created_at", delivered)
-        tables.append_notifications(spark, outbox, notes)
 
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(write), f"{target}/checkpoint")
-    return spark.read.parquet(alert_table).select(*det.ALERT_COLUMNS)
+    judged_alerts(series_of(spark.read.parquet(bucket_table))).write.mode("overwrite").parquet(alert_table)
+    found = spark.read.parquet(alert_table).select(*det.ALERT_COLUMNS)
+    as_of = as_of or datetime.now(timezone.utc).replace(tzinfo=None)
+    closed = F.col("ts") <= ntz_literal(as_of - timedelta(minutes=BUCKET_MINUTES))
+    tables.deliver(spark, outbox_table or f"{target}/outbox", alert_notes(found.where(closed)), as_of)
+    return found
 
 
 def feed_alert_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None, outbox_table: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
-    """Stream the feed log, judge users, views and likes per bucket; returns all alerts."""
+                      max_files: int | None = None, as_of: datetime | None = None) -> DataFrame:
+    """Stream the feed log, judge users, views and likes per bucket; returns all alerts.
+
+    ``as_of`` is the run's time (default: now, in UTC).
+    """
     target = (target_dir or tables.new_table_path(spark, "feed-alert-stream")).rstrip("/")
     updates = feed_bucket_updates(lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files))
-    return _alert_stream(spark, updates, lambda b: bk.metric_series(b, bk.FEED_METRICS), target, outbox_table)
+    return _alert_stream(spark, updates, lambda b: bk.metric_series(b, bk.FEED_METRICS), target, outbox_table, as_of)
 
 
 def app_alert_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None, outbox_table: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
-    """Stream both logs and judge all six app metrics per bucket; returns all alerts."""
+                     max_files: int | None = None, as_of: datetime | None = None) -> DataFrame:
+    """Stream both logs and judge all six app metrics per bucket; returns all alerts.
+
+    ``as_of`` is the run's time (default: now, in UTC).
+    """
     target = (target_dir or tables.new_table_path(spark, "app-alert-stream")).rstrip("/")
     feed = lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files)
     messages = lake.message_stream(spark, lake.lake_stream_path(data_dir, "message_actions"), max_files)
@@ -64,7 +72,7 @@ def app_alert_stream(spark: SparkSession, data_dir: str, target_dir: str | None
     def series_of(b: DataFrame) -> DataFrame:
         return bk.metric_series(b.withColumn("ctr", ctr()), bk.APP_METRICS)
 
-    return _alert_stream(spark, app_bucket_updates(feed, messages), series_of, target, outbox_table)
+    return _alert_stream(spark, app_bucket_updates(feed, messages), series_of, target, outbox_table, as_of)
 
 
 def read_outbox(spark: SparkSession, target_dir: str) -> DataFrame:

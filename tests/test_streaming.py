@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -90,6 +91,20 @@ def test_feed_alert_stream_delivers_each_alert_once(spark, lake_tiny, stream_lak
     assert stream_alerts.read_outbox(spark, target).count() == before
 
 
+def test_alerts_wait_until_their_bucket_has_closed(spark, stream_lake):
+    lk, target = stream_lake["dir"], stream_lake["target"]
+    arrive(stream_lake["feed"], lk, "feed_actions")
+    as_of = datetime(2025, 4, 20, 12, 10)
+
+    def keys(until):
+        return {(r.ts, r.metric) for r in got.collect() if r.ts + timedelta(minutes=15) <= until}
+
+    got = stream_alerts.feed_alert_stream(spark, lk, target, max_files=1, as_of=as_of)
+    assert {(r.period, r.key) for r in stream_alerts.read_outbox(spark, target).collect()} == keys(as_of)
+    got = stream_alerts.feed_alert_stream(spark, lk, target, max_files=1, as_of=datetime(2025, 5, 1))
+    assert {(r.period, r.key) for r in stream_alerts.read_outbox(spark, target).collect()} == keys(datetime(2025, 5, 1)) > keys(as_of)
+
+
 def _file_batches(spark, files):
     return [spark.read.parquet(f) for f in files]
 
