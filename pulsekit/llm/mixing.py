@@ -29,22 +29,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return level.select("source", "source_size", F.when(F.col("full"), cap).otherwise(even * F.col("weight")).alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame, quality: Column, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+def mix_sources(docs: DataFrame, quality: Column, **options) -> DataFrame:
+    """How often each document (doc_id, text, source) enters the mix; ``options`` as in ``mix_sized``.
+
+    A null text has no words and adds none; a null source is a source of its own.
+    """
+    return mix_sized(docs.select("doc_id", "source", word_count().alias("size"), quality.alias("quality")), **options)
+
+
+def mix_sized(
+    sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
     most: float = 2.0, bin_rows: int = 20_000, seed: int = 17,
 ) -> DataFrame:
-    """How often each document (doc_id, text, source) enters the mix.
+    """How often each document (doc_id, source, size in words, quality) enters the mix.
 
     A source's budget first pays for complete epochs. The rest goes to the documents
-    with the smallest exponential keys, drawn at a rate of their ``quality`` (positive;
+    with the smallest exponential keys, drawn at a rate of their quality (positive;
     null is 1), until the next document would miss the budget by more than it helps.
     Keys come from doc_id and ``seed``, so reruns agree. Keys are cut into bins by value
     and only bins are summed per source, so a source of any size is spread over tasks.
-    A null text has no words and adds none; a null source is a source of its own.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rated = stored(
-        docs.select("doc_id", "source", word_count().alias("size"), (-F.log(uniform) / F.coalesce(quality, F.lit(1.0))).alias("key")), "mix"
+        sized.select("doc_id", "source", "size", (-F.log(uniform) / F.coalesce("quality", F.lit(1.0))).alias("key")), "mix"
     )
     bins = max(1, rated.count() // bin_rows)
     rated = rated.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * bins))
@@ -65,11 +72,15 @@ def mix_sources(
     )
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source) with a quality: 2 if labelled good, 0.5 if bad, else 1."""
+def rated_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Words and quality of each document: 2 if labelled good, 0.5 if bad, else 1.
+
+    Words are counted before the join, so no text is shuffled.
+    """
     good = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     rate = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
-    return docs.select("doc_id", "text", "source").join(good, "doc_id", "left").withColumn("quality", rate)
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    return sized.join(good, "doc_id", "left").withColumn("quality", rate)
 
 
 def source_mix(spark, lake: str) -> DataFrame:
@@ -79,7 +90,7 @@ def source_mix(spark, lake: str) -> DataFrame:
 
 def mixed(spark, docs: DataFrame, lake: str) -> DataFrame:
     labels = spark.read.parquet(f"{lake}/labels.parquet")
-    return mix_sources(rated_documents(docs, labels), F.col("quality"))
+    return mix_sized(rated_sizes(docs, labels))
 
 
 def repeated_documents(spark, docs: DataFrame, lake: str) -> DataFrame:
