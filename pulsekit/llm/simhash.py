@@ -159,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
 
     printed = stored(docs.select("doc_id", "text").mapInPandas(run, "doc_id long, print long"), "fingerprints")
     classes = stored(printed.groupBy("print").agg(F.min("doc_id").alias("first")), "classes")
-    roots = components(near_links(classes))
+    roots = components(near_links(classes, distance))
     grouped = classes.join(roots, classes["print"] == roots["node"], "left").withColumn("root", F.coalesce("root", "print"))
     named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     members = grouped.join(named, "root").select("print", "component_id")

@@ -95,6 +95,11 @@ def test_every_close_pair_is_linked(spark):
     assert len({of(x) for x in crowd}) == 1
 
 
+def test_near_duplicates_keep_the_asked_distance(docs):
+    with pytest.raises(ValueError):
+        simhash.near_duplicate_groups(docs, distance=5)
+
+
 def test_shards_are_even_and_slots_gapless(docs, data):
     placed = sharding.assign_shards(docs, 5, slot_rows=10).collect()
     assert sorted(r.doc_id for r in placed) == [d[0] for d in data]
