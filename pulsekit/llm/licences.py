@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -65,10 +67,35 @@ def matches(block: set[bytes], prefixes: dict, ordered: list) -> Iterator[tuple[
                 yield label, common / len(words)
 
 
+def running_matches(words: list[bytes], threshold: float, prefixes: dict, ordered: list) -> Iterator[tuple[str, float]]:
+    """Templates whose share of words reaches the threshold in some row of words, wherever lines and sentences end.
+
+    A row is as long as the template, plus the other words that the threshold allows.
+    """
+    for template in {template for word in prefixes.keys() & set(words) for template, _ in prefixes[word]}:
+        label, own, need = ordered[template]
+        width = int(len(TEMPLATES[template][1].split()) / threshold + 1e-9)
+        places = [i for i, word in enumerate(words) if word in own]
+        inside: Counter[bytes] = Counter()
+        first = common = 0
+        for place in places:
+            inside[words[place]] += 1
+            while place - places[first] >= width:
+                gone = words[places[first]]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                first += 1
+            common = max(common, len(inside))
+        if common >= need:
+            yield label, common / len(own)
+
+
 def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Licence names and notices in every text of ``docs`` (doc_id, text).
 
-    A text block is a sentence or line. The score is 1 with a name from ``PHRASES``, else the
+    A notice is looked for in each sentence or line, and in rows of words that run across
+    their ends, as notices are often wrapped. The score is 1 with a name from ``PHRASES``, else the
     best share of a matching template's words, else 0. Null texts have no words.
     Word frequencies are counted over all documents, for the templates' words.
     """
@@ -101,9 +128,9 @@ def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                         at = line.find(b" " + phrase.encode() + b" ", at + 1)
                 found: dict[str, float] = {}
                 if not rare.isdisjoint(words):
-                    for block in SENTENCE.split(text):
-                        for label, share in matches(set(words_of(block)) - {b""}, prefixes, ordered):
-                            found[label] = max(share, found.get(label, 0.0))
+                    blocks = (matches(set(words_of(block)) - {b""}, prefixes, ordered) for block in SENTENCE.split(text))
+                    for label, share in chain(running_matches(words, threshold, prefixes, ordered), *blocks):
+                        found[label] = max(share, found.get(label, 0.0))
                 rows.append((
                     len(words), len(places), min(places, default=None), max(places, default=None),
                     ",".join(sorted(base)), ",".join(sorted(base | found.keys())), 1.0 if base else max(found.values(), default=0.0),

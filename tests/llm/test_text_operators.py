@@ -198,6 +198,20 @@ def test_licences(spark):
     assert [r.score for r in got[1:]] == [1.0, 0.0, 0.0, 1.0, 0.0]
 
 
+def test_wrapped_licence_notices(spark):
+    """Notices broken over lines, comment marks and sentence ends."""
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted",
+        " * Permission is hereby granted, free of charge, to any person obtaining\n * a copy of this software",
+        "Some words. This Source Code Form is subject\nto the terms of the Mozilla\nPublic License. More words",
+        "Redistribution and use\n" + "of other things\n" * 9 + "in source and binary forms, with or without modification, are permitted",
+        "Redistribution of source\n" + "other things\n" * 9 + "and binary forms\n" + "other things\n" * 9 + "with or without modification are permitted",
+    ]
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["bsd", "mit", "mpl", "bsd", ""]
+    assert [r.score for r in got] == [1.0, 1.0, 1.0, pytest.approx(11 / 13), 0.0]
+
+
 def test_secrets(spark):
     """Made-up credentials: labelled ones teach a format that also occurs without a label."""
     draw = random.Random(3)
