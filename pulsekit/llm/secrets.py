@@ -19,6 +19,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+#: How much less likely a character of a secret may be than in labelled ones; rejects numbers with dots and dashes, whose digits are rare in prose.
+SLACK = 0.5
 KINDS = ("assign", "access", "hex", "format")
 
 
@@ -57,6 +59,10 @@ class Automaton:
                     else:
                         old, arc[1] = arc[1], same
                         self.fold(same, old)
+        self.logs = [  # by state: by known character log probability and next state, the same for others, log probability of the end
+            ({c: (math.log((n + 0.01) / (v + 1)), to) for c, (n, to) in arcs.items()}, (math.log(0.01 / (v + 1)), 0), math.log((e + 0.01) / (v + 1)))
+            for arcs, v, e in zip(self.arcs, self.visits, self.ends)
+        ]
 
     def compatible(self, a: int, b: int) -> bool:
         todo = [(a, b)]
@@ -87,14 +93,16 @@ class Automaton:
                 else:
                     self.arcs[a][char] = [n, state]
 
-    def likelihood(self, text: str) -> float:
-        """Mean log probability of the characters and the end."""
-        state, total = 0, 0.0
+    def likelihood(self, text: str, least: float = -math.inf) -> float:
+        """Mean log probability of the characters and the end; minus infinity as soon as it must be below ``least``."""
+        state, total, enough = 0, 0.0, least * (len(text) + 1)
         for char in text:
-            n, following = self.arcs[state].get(char, (0, 0))
-            total += math.log((n + 0.01) / (self.visits[state] + 1))
-            state = following
-        return (total + math.log((self.ends[state] + 0.01) / (self.visits[state] + 1))) / (len(text) + 1)
+            known, other, _ = self.logs[state]
+            log, state = known.get(char, other)
+            total += log
+            if total < enough:
+                return -math.inf
+        return (total + self.logs[state][2]) / (len(text) + 1)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -107,56 +115,69 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
+def other_runs(text: str, base: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int, int, str]]:
+    """Runs of credential characters that touch no ``base`` span."""
+    return ((m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e, _ in base))
+
+
 def find_secrets(docs: DataFrame, examples: int = 300, longest: int = 200) -> DataFrame:
     """Secrets in every text of ``docs`` (doc_id, text); a null text has none.
 
     The fixed patterns label credentials. For each kind an automaton is inferred from up to
-    ``examples`` distinct ones of at most ``longest`` characters. Every other long run of
-    credential characters is scored by all automata against the characters of ordinary runs;
-    it is a secret of kind ``format`` when it is as likely as all but the oddest twentieth of
-    the labelled ones. Positions count code points.
+    ``examples`` distinct ones of at most ``longest`` characters. Every other long run of credential characters is scored by all automata against the characters of all
+    such runs; it is a secret of kind ``format`` when it is as likely as all but the oddest
+    twentieth of the labelled ones. Positions count code points.
     """
-    span = "array<struct<start:long,kind:int,end:long,value:string>>"
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        usual: Counter[str] = Counter()
         for batch in batches:
-            rows = []
+            known = set()
             for text in batch["text"]:
-                text = text or ""
-                base = base_spans(text)
-                rest = [(m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e, _ in base)]
-                rows.append([[dict(zip(("start", "kind", "end", "value"), x)) for x in spans] for spans in (base, rest)])
-            yield pd.DataFrame(rows, columns=["base", "rest"]).assign(doc_id=batch["doc_id"].to_numpy())
+                base = base_spans(text or "")
+                known.update((kind, value) for _, kind, _, value in base if len(value) <= longest)
+                usual.update("".join(x[3] for x in other_runs(text or "", base)))
+            yield pd.DataFrame([(*x, 1) for x in known], columns=["kind", "value", "n"])
+        yield pd.DataFrame([(3, *x) for x in usual.items()], columns=["kind", "value", "n"])
 
-    scanned = stored(docs.select("doc_id", "text").mapInPandas(scan, f"doc_id long, base {span}, rest {span}"), "secret-candidates")
+    learned = docs.select("text").mapInPandas(learn, "kind int, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    learned = stored(learned, "credentials")
 
-    def sample(column: str, kind: int, limit: int) -> list[str]:
-        values = scanned.select(F.explode(column).alias("x")).where((F.col("x.kind") == kind) & (F.length("x.value") <= longest))
-        return [r.value for r in values.select("x.value").distinct().orderBy(F.xxhash64("value"), "value").limit(limit).collect()]
+    def sample(kind: int) -> list[str]:
+        return [r.value for r in learned.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()]
 
-    labelled = [values for kind in range(3) if len(values := sample("base", kind, examples)) >= 10]
-    usual = Counter("".join(sample("rest", 3, 5_000)) + "".join(map(chr, range(33, 127))))
+    kinds = [sample(kind) for kind in range(3)]
+    labelled = [values for values in kinds if len(values) >= 10]
+    usual = Counter(map(chr, range(33, 127))) + Counter({r.value: r.n for r in learned.where("kind = 3").collect()})
     every = sum(usual.values())
+    ordinary = {c: math.log(n / every) for c, n in usual.items()}
 
-    def gain(automaton: Automaton, text: str) -> float:
-        return automaton.likelihood(text) - sum(math.log(usual[c] / every) for c in text) / len(text)
+    def usual_likelihood(text: str) -> float:
+        return sum(map(ordinary.__getitem__, text)) / len(text)
 
     formats = []
     for values in labelled:
         automaton = Automaton(values[::2])
-        formats.append((automaton, max(0.2, float(np.quantile([gain(automaton, v) for v in values[1::2]], 0.05)))))
+        own = np.array([automaton.likelihood(v) for v in values[1::2]])
+        gain = own - [usual_likelihood(v) for v in values[1::2]]
+        formats.append((automaton, max(0.2, float(np.quantile(gain, 0.05))), float(np.quantile(own, 0.05)) - SLACK))
+
+    def secret(text: str) -> bool:
+        usually = usual_likelihood(text)
+        return any(automaton.likelihood(text, least := max(usually + gain, own)) >= least for automaton, gain, own in formats)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for base, rest in zip(batch["base"], batch["rest"]):
-                more = [x for x in rest if any(gain(a, x["value"]) >= least for a, least in formats)]
-                joined = [",".join(f"{KINDS[x['kind']]}:{x['start']}:{x['end']}" for x in sorted(xs, key=lambda x: (x["start"], x["kind"]))) for xs in (base, [*base, *more])]
-                kinds = Counter(x["kind"] for x in base)
-                rows.append((kinds[0], kinds[1], kinds[2], hashlib.sha256(joined[0].encode()).hexdigest(), joined[1]))
+            for text in batch["text"]:
+                base = base_spans(text or "")
+                more = [x for x in other_runs(text or "", base) if secret(x[3])]
+                joined = [",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end, _ in xs) for xs in (base, sorted([*base, *more]))]
+                found = Counter(kind for _, kind, _, _ in base)
+                rows.append((found[0], found[1], found[2], hashlib.sha256(joined[0].encode()).hexdigest(), joined[1]))
             yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"]).assign(doc_id=batch["doc_id"].to_numpy())
 
-    return scanned.mapInPandas(judge, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return docs.select("doc_id", "text").mapInPandas(judge, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def document_secrets(spark, lake: str) -> DataFrame:
