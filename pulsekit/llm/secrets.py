@@ -18,7 +18,9 @@ from pulsekit.llm.tables import stored
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+SHORTEST = 6
+#: A full stop at the end belongs to the sentence.
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{SHORTEST - 1},}}[A-Za-z0-9+/_=-]")
 #: How much less likely a character of a secret may be than in labelled ones; rejects numbers with dots and dashes, whose digits are rare in prose.
 SLACK = 0.5
 KINDS = ("assign", "access", "hex", "format")
@@ -109,7 +111,7 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     """(start, kind, end, secret) of what the fixed patterns find."""
     found = []
     if ":" in text or "=" in text:
-        found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in LONG_HEX.finditer(text)]
     return sorted(found)
@@ -124,7 +126,8 @@ def find_secrets(docs: DataFrame, examples: int = 300, longest: int = 200) -> Da
     """Secrets in every text of ``docs`` (doc_id, text); a null text has none.
 
     The fixed patterns label credentials. For each kind an automaton is inferred from up to
-    ``examples`` distinct ones of at most ``longest`` characters. Every other long run of credential characters is scored by all automata against the characters of all
+    ``examples`` distinct ones of at most ``longest`` characters. Every other run of credential characters, from the length of
+    the shortest labelled credential on, is scored by all automata against the characters of all
     such runs; it is a secret of kind ``format`` when it is as likely as all but the oddest
     twentieth of the labelled ones. Positions count code points.
     """

@@ -224,6 +224,20 @@ def test_secrets(spark):
     assert [r.spans for r in got[200:]] == ["format:4:24", "", "", "", "assign:0:14"]
 
 
+def test_short_secrets(spark):
+    """Made-up passwords of 6 to 15 characters teach a format that also occurs without a label."""
+    draw = random.Random(5)
+    made = lambda n: "".join(draw.choices("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n))
+    prose = "Several ordinary sentences describe weather, travelling, gardening, furniture, kitchens and neighbours. "
+    texts = [f"{prose}password: {made(draw.randint(6, 15))} " for _ in range(300)]
+    hidden = [made(n) for n in (8, 10, 12, 15)]
+    texts += [f"{prose}Try {x}." for x in hidden]
+    got = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    at = len(prose) + 4
+    assert [r.spans for r in got[300:]] == [f"format:{at}:{at + len(x)}" for x in hidden]
+    assert all(r.spans.count(":") == 2 for r in got[:300])
+
+
 def test_every_ordinary_run_counts(spark):
     """Made-up tokens of digits, in texts where long rows of digits are ordinary."""
     draw = random.Random(7)
