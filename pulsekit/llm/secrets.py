@@ -118,8 +118,12 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def other_runs(text: str, base: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int, int, str]]:
-    """Runs of credential characters that touch no ``base`` span."""
-    return ((m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e, _ in base))
+    """Runs of credential characters in what the ``base`` spans leave of the text."""
+    at = 0
+    for start, _, end, _ in [*base, (len(text), 0, 0, "")]:
+        if at < start:
+            yield from ((m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text, at, start))
+        at = max(at, end)
 
 
 def find_secrets(docs: DataFrame, examples: int = 300, longest: int = 200) -> DataFrame:

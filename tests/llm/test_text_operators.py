@@ -238,6 +238,16 @@ def test_short_secrets(spark):
     assert all(r.spans.count(":") == 2 for r in got[:300])
 
 
+def test_secret_beside_a_labelled_one(spark):
+    """Made-up key pairs: the second key follows the first without a blank."""
+    draw = random.Random(6)
+    made = lambda n: "".join(draw.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789+/", k=n))
+    prose = "Several ordinary sentences describe weather, travelling, gardening, furniture, kitchens and neighbours. "
+    texts = [f"{prose}secret={made(40)} " for _ in range(200)] + [f"AKIA{'Q7' * 8}/{made(40)}"]
+    got = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert got[200].spans == "access:0:20,format:20:61"
+
+
 def test_every_ordinary_run_counts(spark):
     """Made-up tokens of digits, in texts where long rows of digits are ordinary."""
     draw = random.Random(7)
