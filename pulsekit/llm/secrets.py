@@ -126,11 +126,13 @@ def other_runs(text: str, base: list[tuple[int, int, int, str]]) -> Iterator[tup
         at = max(at, end)
 
 
-def find_secrets(docs: DataFrame, examples: int = 300, longest: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame, examples: int = 300, longest: int = 200, fewest: int = 10) -> DataFrame:
     """Secrets in every text of ``docs`` (doc_id, text); a null text has none.
 
     The fixed patterns label credentials. For each kind an automaton is inferred from up to
-    ``examples`` distinct ones of at most ``longest`` characters. Every other run of credential characters, from the length of
+    ``examples`` distinct ones of at most ``longest`` characters. Kinds with less than ``fewest``
+    distinct ones share an automaton; if they have less together, they teach no format and only
+    the fixed patterns find them. Every other run of credential characters, from the length of
     the shortest labelled credential on, is scored by all automata against the characters of all
     such runs; it is a secret of kind ``format`` when it is as likely as all but the oddest
     twentieth of the labelled ones. Positions count code points.
@@ -154,7 +156,8 @@ def find_secrets(docs: DataFrame, examples: int = 300, longest: int = 200) -> Da
         return [r.value for r in learned.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()]
 
     kinds = [sample(kind) for kind in range(3)]
-    labelled = [values for values in kinds if len(values) >= 10]
+    rare = [value for values in kinds if len(values) < fewest for value in values]
+    labelled = [values for values in (*kinds, rare) if len(values) >= fewest]
     usual = Counter(map(chr, range(33, 127))) + Counter({r.value: r.n for r in learned.where("kind = 3").collect()})
     every = sum(usual.values())
     ordinary = {c: math.log(n / every) for c, n in usual.items()}

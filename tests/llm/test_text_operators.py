@@ -258,6 +258,16 @@ def test_every_ordinary_run_counts(spark):
     assert got[220].spans == ""
 
 
+def test_rare_kinds_teach_a_format_together(spark):
+    """Made-up credentials, six of each of two kinds."""
+    draw = random.Random(8)
+    hexed = lambda n: "".join(draw.choices("0123456789abcdef", k=n))
+    prose = "Several ordinary sentences describe weather, travelling, gardening, furniture, kitchens and neighbours. "
+    texts = [f"{prose}token={hexed(20)} " for _ in range(6)] + [f"{prose}{hexed(32)} " for _ in range(6)] + [f"see {hexed(20)} there"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.spans for r in secrets.find_secrets(frame).where("doc_id = 12").collect()] == ["format:4:24"]
+
+
 def test_neighbours_recall(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((3000, 32)).astype("float32")
