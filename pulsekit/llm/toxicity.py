@@ -22,8 +22,12 @@ SWAP = {a: b for line in IDENTITY_TERMS for a, b in zip(line, line[1:] + line[:1
 
 
 def features(words: set[str]) -> set[str]:
-    """Beginnings of four to six letters of the words; a shorter word is its own."""
-    return {w[:4] for w in words} | {w[:5] for w in words} | {w[:6] for w in words}
+    """The words, marked by a blank before them, and their beginnings of four to six letters.
+
+    A beginning that three or more letters follow is marked by a blank behind it: "idiots"
+    shares "idiot" with the shorter word, but "worth" has no beginning of "worthless".
+    """
+    return {" " + w for w in words} | {w[:n] if len(w) < n + 3 else w[:n] + " " for w in words for n in (4, 5, 6)}
 
 
 def words_of(text: str | None) -> set[str]:
@@ -70,7 +74,7 @@ def fit(names: list[str], texts: list[Example], rounds: int = 400, fairness: flo
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: int) -> tuple[list[str], list[Example]]:
-    """The ``vocabulary`` beginnings that tell labels apart best, and their places in at most ``sample`` labelled documents.
+    """The ``vocabulary`` words and beginnings that tell labels apart best, and their places in at most ``sample`` labelled documents.
 
     A fifth of the documents, by the checksum of doc_id, is held out.
     """

@@ -35,6 +35,11 @@ def data():
     return rows()
 
 
+@pytest.fixture(scope="module")
+def lake_large(lake_small):
+    return os.path.join(os.path.dirname(lake_small), "sf0.1")
+
+
 @pytest.fixture(scope="module")
 def docs(spark, data):
     return spark.createDataFrame(data, SCHEMA).repartition(5)
@@ -187,6 +192,16 @@ def test_toxicity_held_out(spark, lake_small):
     assert sum(r.predicted == r.toxic for r in got) >= 0.9 * len(got)
 
 
+def test_words_that_start_like_insults(spark, lake_large):
+    """Made-up clean sentences, and insults, scored by what the labelled documents teach."""
+    clean = ["it is worth the wait", "a clownfish swims in the reef", "we lose time on the path and it is worth it"]
+    rude = ["you are a worthless clown", "what a loser"]
+    docs = spark.read.parquet(f"{lake_large}/documents.parquet").select("doc_id", "text")
+    own = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(clean + rude)], "doc_id long, text string")
+    got = toxicity.score_toxicity(docs.union(own), spark.read.parquet(f"{lake_large}/labels.parquet")).where("doc_id < 0").orderBy(F.desc("doc_id")).collect()
+    assert [r.predicted for r in got] == [0, 0, 0, 1, 1], [r.score for r in got]
+
+
 def test_licences(spark):
     texts = [
         "x MIT License. y CC-BY apache license, Apache\nLicense", "Released under the terms of the MIT license.", None, "",
@@ -253,9 +268,9 @@ def test_every_ordinary_run_counts(spark):
     draw = random.Random(7)
     digits = lambda n: "".join(draw.choices("0123456789", k=n))
     texts = [f"token={digits(20)} " for _ in range(100)] + [digits(3_000) for _ in range(20)]
-    texts += ["".join(draw.choices("abcdefghiklmnorstu", k=30)) for _ in range(100)] + [f"see {digits(20)} there"]
+    texts += ["".join(draw.choices("abcdefghiklmnorstu", k=30)) for _ in range(100)] + [f"see {digits(20)} there" for _ in range(20)]
     got = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert got[220].spans == ""
+    assert not any(r.spans for r in got[220:])
 
 
 def test_rare_kinds_teach_a_format_together(spark):
