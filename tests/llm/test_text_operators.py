@@ -267,7 +267,7 @@ def test_every_ordinary_run_counts(spark):
     """Made-up tokens of digits, in texts where long rows of digits are ordinary."""
     draw = random.Random(7)
     digits = lambda n: "".join(draw.choices("0123456789", k=n))
-    texts = [f"token={digits(20)} " for _ in range(100)] + [digits(3_000) for _ in range(20)]
+    texts = [f"token={digits(20)} " for _ in range(100)] + ["+".join(digits(20) for _ in range(150)) for _ in range(20)]
     texts += ["".join(draw.choices("abcdefghiklmnorstu", k=30)) for _ in range(100)] + [f"see {digits(20)} there" for _ in range(20)]
     got = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert not any(r.spans for r in got[220:])
