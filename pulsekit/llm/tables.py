@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,16 @@ def full_text() -> Column:
 def word_count() -> Column:
     """Number of runs of characters other than ASCII white space."""
     return F.regexp_count(full_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def slices(texts: list[str], size: int = 1 << 18) -> Iterator[list[str]]:
+    """Consecutive texts that together just reach ``size`` characters; no text is cut."""
+    held, length = [], 0
+    for text in texts:
+        held.append(text)
+        length += len(text)
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pulsekit.llm.tables import slices
 from pulsekit.session import work_dir
 
 #: Stands for a null doc_id in the files.
@@ -26,10 +27,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     Each part has a flat file of unsigned integers of ``width`` bytes, and files of 64-bit
     offsets and doc_ids. Every document ends with ``end_id``; a null text is the end alone.
     Files appear under their names only when complete, so a repeated task does no harm.
+    Rows that repeat a doc_id are written one after the other, null doc_ids first; an empty
+    table gives parts without tokens.
     ``tokenizer`` is read on every executor; ``folder`` must be shared by all of them.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core already has a task
         store, base = fs.FileSystem.from_uri(folder)
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         names = {kind: f"{base}/{kind}-{part:06d}" for kind in ("tokens", "offsets", "ids")}
@@ -37,9 +41,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
         encoder, at = Tokenizer.from_file(tokenizer), 0
         files["offsets"].write(np.zeros(1, "<i8").tobytes())
         for batch in batches:
-            codes = encoder.encode_batch_fast([t or "" for t in batch["text"]], add_special_tokens=False)
+            texts = slices([t or "" for t in batch["text"]])  # an encoding takes far more memory than its text
+            codes = (code.ids for some in texts for code in encoder.encode_batch_fast(some, add_special_tokens=False))
             for doc_id, code in zip(batch["doc_id"], codes):
-                ids = [*code.ids, end_id]
+                ids = [*code, end_id]
                 at += len(ids)
                 files["tokens"].write(np.array(ids, f"<u{width}").tobytes())
                 files["offsets"].write(np.int64(at).tobytes())
