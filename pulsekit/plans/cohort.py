@@ -104,7 +104,7 @@ def cohort_slice_report(
     rows = slice_rows_for_day(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), day, tuples)
     table = report_table or tables.new_table_path(spark, "cohort_slices")
     measures = tables.measure_type(spark, table)
-    tables.replace_day(tables.as_report_rows(rows, measures), table, "event_date", day)
+    tables.replace_partition(tables.as_report_rows(rows, measures), table, "event_date", day)
     stored = tables.read_report_table(spark, table, measures).where(F.col("event_date") == F.lit(day))
     return stored.select(
         "event_date", "dimension", "dimension_value", *[F.col(m).cast("long").alias(m) for m in act.SLICE_MEASURES]

@@ -40,7 +40,7 @@ def upsert_report_day(spark: SparkSession, feed: DataFrame, msgs: DataFrame, rep
     day = report_day(as_of)
     tables.create_report_table(spark, report_table)
     rows = tables.as_report_rows(cohort.slice_rows_for_day(feed, msgs, day))
-    tables.replace_day(rows, report_table, "event_date", day)
+    tables.replace_partition(rows, report_table, "event_date", day)
     return tables.read_report_table(spark, report_table).where(F.col("event_date") == F.lit(day)).count()
 
 
@@ -59,7 +59,7 @@ def outbox_append(spark: SparkSession, data_dir: str, outbox_table: str, as_of:
 
 def store_report(df: DataFrame, path: str, day: date) -> None:
     """Store a report's rows for one run day, replacing that day's earlier rows."""
-    tables.replace_day(df.withColumn("report_day", F.lit(day)), path, "report_day", day)
+    tables.replace_partition(df.withColumn("report_day", F.lit(day)), path, "report_day", day)
 
 
 def stored_rows(spark: SparkSession, path: str, day: date) -> int:
@@ -105,30 +105,10 @@ def _days(first: date, last: date) -> list[date]:
 
 
 def clear_report_days(spark: SparkSession, report_table: str, days) -> None:
-    """Empty the given days of the report table with a static-partition overwrite.
-
-    Used for days in a rebuilt range that have no activity: dynamic overwrite
-    only replaces days that receive rows.  The table is registered for the
-    statement only; its files stay where they are.
-    """
-    days = sorted(days)
-    if not days:
-        return
-    name = f"pulsekit_report_{uuid.uuid4().hex[:8]}"
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.COHORT_SLICES.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (event_date) LOCATION '{report_table}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        data_cols = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.COHORT_SLICES.fields if f.name != "event_date"
-        )
-        for d in days:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (event_date = DATE'{d.isoformat()}') "
-                f"SELECT {data_cols} FROM range(0) "
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Empty the given days of the report table: a rebuilt range can hold days without activity."""
+    nothing = spark.createDataFrame([], schemas.COHORT_SLICES)
+    for day in sorted(days):
+        tables.clear_partition(nothing, report_table, "event_date", day)
 
 
 def backfill_report(

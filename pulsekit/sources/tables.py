@@ -42,15 +42,21 @@ def write_partitions(df: DataFrame, path: str, partition_cols) -> None:
     )
 
 
-def replace_day(rows: DataFrame, path: str, column: str, day) -> None:
-    """Replace the partition ``column = day``, also when there are no rows for it.
+def clear_partition(rows: DataFrame, path: str, column: str, value) -> None:
+    """Leave the partition ``column = value`` (a date or time) without rows; ``rows`` gives the table's columns."""
+    name = str(value).replace(":", "%3A")  # as Spark names the folder
+    rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
+def replace_partition(rows: DataFrame, path: str, column: str, value) -> None:
+    """Replace the partition ``column = value`` (a date or time), also when there are no rows for it.
 
     The rows are computed before anything is written, so a failing job leaves the table as it was.
     """
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     if rows.isEmpty():
-        rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+        clear_partition(rows, path, column, value)
     else:
         write_partitions(rows, path, [column])
 
@@ -145,5 +151,5 @@ def deliver(spark: SparkSession, outbox_path: str, notes: DataFrame, created_at)
 
 
 def store_run_rows(df: DataFrame, path: str, run_column: str, run_value) -> None:
-    """Store a run's rows under ``run_column = run_value``, replacing that run's earlier rows."""
-    write_partitions(df.withColumn(run_column, literal(run_value)), path, [run_column])
+    """Store a run's rows under ``run_column = run_value``, replacing that run's earlier rows, also by none."""
+    replace_partition(df.withColumn(run_column, literal(run_value)), path, run_column, run_value)

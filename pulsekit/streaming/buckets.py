@@ -1,145 +1,123 @@
 """Streaming bucket and daily tables, kept current as events arrive, late ones included.
 
-Distinct counts are not available on streams, so each table is one streaming
-aggregation over the union of two streams derived from the events:
-
-* the first occurrence of each ``(bucket, user)`` (streaming deduplication),
-  contributing 1 to the distinct-user count;
-* every event, contributing to the view, like or message counts.
-
-There is no watermark: events hours or days late still land in their own
-bucket, and clock-reset or future times cannot push a watermark past
-genuine events.  The price is state that keeps every ``(bucket, user)`` pair;
-the job therefore uses the RocksDB state store, which keeps it on local disk
-of the executors and in the checkpoint.  Results are upserted by key
-(:mod:`pulsekit.streaming.sinks`).
+Each micro-batch is first reduced to one row per (key, user) with that user's counts, where the
+key is a bucket or a day; this also reduces an account that makes a large share of all events
+before anything is shuffled. These rows are stored by day and micro-batch. The totals of the days
+that the batch touches are then counted anew from the stored rows.
+
+The streams therefore keep no state and need no watermark: events hours or days late still land
+in their own bucket, and clock-reset or future times harm no other bucket. A micro-batch that is
+repeated after a failure replaces its own rows, so nothing counts twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.functions.numeric import ctr
 from pulsekit.functions.time import BUCKET_MINUTES, bucket_start, time_label
 from pulsekit.sources import lake, tables
-from pulsekit.streaming.sinks import run_to_end, upsert_by_key
+from pulsekit.streaming.sinks import run_to_end
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DAY, BATCH = "_day", "_batch"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
+@dataclass(frozen=True)
+class Counters:
+    """What a keyed table holds: a key made from each event's time, sums of rows and numbers of distinct users.
 
+    ``sums`` maps a column to the condition its rows meet, ``users`` maps a column to the sum that is above 0 for its users.
+    """
 
-def _flag(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    key: str
+    of_time: Column
+    sums: dict[str, Column]
+    users: dict[str, str]
 
+    def per_user(self, events: DataFrame) -> DataFrame:
+        """One row per (key, user) with the user's counts."""
+        counts = [F.count_if(condition).alias(name) for name, condition in self.sums.items()]
+        return events.where(F.col("time").isNotNull()).groupBy(self.of_time.alias(self.key), "user_id").agg(*counts)
 
-def _counted(events: DataFrame, key: F.Column, counters: dict, distinct: dict) -> DataFrame:
-    """Union of per-event counters and first-occurrence markers, aggregated by ``key``.
+    def totals(self, per_user: DataFrame) -> DataFrame:
+        """The table's rows from those of its users in all micro-batches."""
+        users = [F.count_distinct(F.when(F.col(rows) > 0, F.col("user_id"))).alias(name) for name, rows in self.users.items()]
+        return per_user.groupBy(self.key).agg(*users, *(F.sum(name).alias(name) for name in self.sums))
 
-    ``counters`` maps an output column to a condition counted per event;
-    ``distinct`` maps an output column to ``(condition, id column)`` counted once per id.
-    """
-    base = events.where(F.col("time").isNotNull()).withColumn("_k", key)
-    outputs = list(counters) + list(distinct)
-    zero = F.lit(0).cast("long")
-    parts = [base.select("_k", *[(_flag(counters[n]) if n in counters else zero).alias(n) for n in outputs])]
-    for name, (cond, id_col) in distinct.items():
-        firsts = base.where(cond).dropDuplicates(["_k", id_col])
-        parts.append(firsts.select("_k", *[(F.lit(1).cast("long") if n == name else zero).alias(n) for n in outputs]))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("_k").agg(*[F.sum(n).alias(n) for n in outputs])
-
-
-def feed_bucket_updates(events: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Streaming ``(ts, users_feed, views, likes)``, emitting changed buckets."""
-    agg = _counted(
-        events,
-        bucket_start("time", minutes),
-        {"views": F.col("action") == "view", "likes": F.col("action") == "like"},
-        {"users_feed": (F.lit(True), "user_id")},
-    )
-    return agg.select(F.col("_k").alias("ts"), "users_feed", "views", "likes")
 
+def feed_counters(key: str, of_time: Column, users: str) -> Counters:
+    return Counters(key, of_time, {"views": F.col("action") == "view", "likes": F.col("action") == "like", "_rows": F.lit(True)}, {users: "_rows"})
 
-def message_bucket_updates(messages: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Streaming ``(ts, messages, messenger_users)``, emitting changed buckets."""
-    agg = _counted(messages, bucket_start("time", minutes), {"messages": F.lit(True)},
-                   {"messenger_users": (F.lit(True), "user_id")})
-    return agg.select(F.col("_k").alias("ts"), "messages", "messenger_users")
 
+def bucket_time() -> Column:
+    return bucket_start("time", BUCKET_MINUTES)
 
-def app_bucket_updates(feed: DataFrame, messages: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Streaming feed and messenger bucket counts from the union of both logs."""
-    f = feed.select("user_id", "time", F.col("action"), F.lit("feed").alias("_log"))
-    m = messages.select("user_id", "time", F.lit(None).cast("string").alias("action"), F.lit("messages").alias("_log"))
-    events = f.unionByName(m).withColumn("_feed_user", F.when(F.col("_log") == "feed", F.col("user_id"))).withColumn(
-        "_msg_user", F.when(F.col("_log") == "messages", F.col("user_id"))
-    )
-    agg = _counted(
-        events,
-        bucket_start("time", minutes),
-        {"views": (F.col("_log") == "feed") & (F.col("action") == "view"),
-         "likes": (F.col("_log") == "feed") & (F.col("action") == "like"),
-         "messages": F.col("_log") == "messages"},
-        {"users_feed": (F.col("_log") == "feed", "_feed_user"), "messenger_users": (F.col("_log") == "messages", "_msg_user")},
-    )
-    return agg.select(F.col("_k").alias("ts"), "users_feed", "views", "likes", "messages", "messenger_users")
+
+def message_counters() -> Counters:
+    return Counters("ts", bucket_time(), {"messages": F.lit(True)}, {"messenger_users": "messages"})
 
 
-def daily_feed_updates(events: DataFrame) -> DataFrame:
-    """Streaming ``(date, dau, likes, views)``, emitting changed days."""
-    agg = _counted(
-        events,
-        F.to_date("time"),
-        {"likes": F.col("action") == "like", "views": F.col("action") == "view"},
-        {"dau": (F.lit(True), "user_id")},
+def app_counters() -> Counters:
+    """Counts of both logs together, as ``app_events`` joins them."""
+    feed = F.col("_log") == "feed"
+    return Counters(
+        "ts", bucket_time(),
+        {"views": feed & (F.col("action") == "view"), "likes": feed & (F.col("action") == "like"), "_rows": feed, "messages": ~feed},
+        {"users_feed": "_rows", "messenger_users": "messages"},
     )
-    return agg.select(F.col("_k").alias("date"), "dau", "likes", "views")
 
 
-def keyed_table_stream(spark: SparkSession, updates: DataFrame, table: str, checkpoint: str, key: str, partition: F.Column):
-    """Run ``updates`` to the end of its input, upserting rows by ``key`` into ``table``."""
-    use_rocksdb_state(spark)
+def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Events of both logs in one stream."""
+    sent = messages.select("user_id", "time", F.lit(None).cast("string").alias("action"), F.lit("messages").alias("_log"))
+    return feed.select("user_id", "time", "action", F.lit("feed").alias("_log")).unionByName(sent)
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(spark, batch.withColumn("_part", partition), table, [key], "_part")
 
-    return run_to_end(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+def user_rows(spark: SparkSession, target: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{target}/users")
 
 
-def _paths(spark: SparkSession, target_dir: str | None, label: str) -> tuple[str, str]:
-    target = (target_dir or tables.new_table_path(spark, label)).rstrip("/")
-    return f"{target}/table", f"{target}/checkpoint"
+def merge_batch(spark: SparkSession, events: DataFrame, epoch: int, target: str, counters: Counters) -> None:
+    """Store the users' rows of one micro-batch and count the touched days anew. Repeating it changes nothing."""
+    rows = counters.per_user(events).withColumn(DAY, F.to_date(counters.key)).withColumn(BATCH, F.lit(epoch).cast("long"))
+    tables.write_partitions(rows, f"{target}/users", [DAY, BATCH])
+    stored = user_rows(spark, target, rows.schema)
+    touched = stored.where(F.col(BATCH) == epoch).select(DAY).distinct()
+    totals = counters.totals(stored.join(touched, DAY, "left_semi"))
+    tables.write_partitions(totals.withColumn(DAY, F.to_date(counters.key)), f"{target}/table", [DAY])
+
+
+def counted_stream(spark: SparkSession, events: DataFrame, target: str, counters: Counters) -> DataFrame:
+    """Run the stream to the end of its input and return the table of totals."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        merge_batch(spark, batch, epoch, target, counters)
+
+    run_to_end(events.writeStream.foreachBatch(write), f"{target}/checkpoint")
+    return spark.read.parquet(f"{target}/table")
+
+
+def _target(spark: SparkSession, target_dir: str | None, label: str) -> str:
+    return (target_dir or tables.new_table_path(spark, label)).rstrip("/")
 
 
 def feed_bucket_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream the lake's feed log into a bucket table; returns the table once the input is consumed."""
-    table, ckpt = _paths(spark, target_dir, "feed-bucket-stream")
-    updates = feed_bucket_updates(lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files))
-    keyed_table_stream(spark, updates, table, ckpt, "ts", F.to_date("ts"))
-    return spark.read.parquet(table).select(
-        "ts", F.to_date("ts").alias("date"), time_label("ts").alias("hm"), "users_feed", "views", "likes"
-    )
+    events = lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files)
+    table = counted_stream(spark, events, _target(spark, target_dir, "feed-bucket-stream"), feed_counters("ts", bucket_time(), "users_feed"))
+    return table.select("ts", F.to_date("ts").alias("date"), time_label("ts").alias("hm"), "users_feed", "views", "likes")
 
 
 def message_bucket_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    table, ckpt = _paths(spark, target_dir, "message-bucket-stream")
-    updates = message_bucket_updates(lake.message_stream(spark, lake.lake_stream_path(data_dir, "message_actions"), max_files))
-    keyed_table_stream(spark, updates, table, ckpt, "ts", F.to_date("ts"))
-    return spark.read.parquet(table).select("ts", "messages", "messenger_users")
+    events = lake.message_stream(spark, lake.lake_stream_path(data_dir, "message_actions"), max_files)
+    table = counted_stream(spark, events, _target(spark, target_dir, "message-bucket-stream"), message_counters())
+    return table.select("ts", "messages", "messenger_users")
 
 
 def daily_feed_metrics_stream(spark: SparkSession, data_dir: str, target_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    table, ckpt = _paths(spark, target_dir, "daily-feed-stream")
-    updates = daily_feed_updates(lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files))
-    keyed_table_stream(spark, updates, table, ckpt, "date", F.year("date"))
-    return spark.read.parquet(table).select("date", "dau", "likes", "views", ctr().alias("ctr"))
+    events = lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files)
+    table = counted_stream(spark, events, _target(spark, target_dir, "daily-feed-stream"), feed_counters("date", F.to_date("time"), "dau"))
+    return table.select("date", "dau", "likes", "views", ctr().alias("ctr"))

@@ -152,3 +152,28 @@ def test_daily_jobs_accept_incrementally_kept_user_tables(spark, lake_small, scr
     a = cohort.cohort_slice_report(spark, lake_small, report_table=f"{scratch}/r1", sender_tuples_table=f"{scratch}/st")
     b = cohort.cohort_slice_report(spark, lake_small, report_table=f"{scratch}/r2")
     assert_same_rows(a, b.toPandas())
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, lake_tiny, scratch):
+    """A batch that is run again after a failure, and events that arrive days late."""
+    feed = lake.feed_actions(spark, lake_tiny)
+    counters = stream_buckets.feed_counters("ts", stream_buckets.bucket_time(), "users_feed")
+    late = feed["user_id"] % 3 == 0
+    for epoch, part in ((0, feed.where(~late)), (1, feed.where(late)), (1, feed.where(late)), (2, feed.limit(0))):
+        stream_buckets.merge_batch(spark, part, epoch, scratch, counters)
+    got = spark.read.parquet(f"{scratch}/table").select("ts", "users_feed", "views", "likes")
+    assert_same_rows(got, alerts.bk.feed_bucket_counts(feed).toPandas())
+
+
+def test_only_changed_days_are_judged_again(spark, stream_lake):
+    lk, target = stream_lake["dir"], stream_lake["target"]
+    arrive(stream_lake["feed"][:3], lk, "feed_actions")
+    stream_alerts.feed_alert_stream(spark, lk, target)
+    days = lambda: [d for d in os.listdir(f"{target}/verdicts") if d.startswith("_day")]
+    files = lambda d: set(os.listdir(f"{target}/verdicts/{d}"))
+    before = {d: files(d) for d in days()}
+    # A late event, made up for the test.
+    spark.sql("select 1L user_id, 1L post_id, 'like' action, timestamp_ntz'2025-04-15 12:00:00' time, 'iOS' os, 1 gender, 20 age, 'ads' source").coalesce(1).write.mode("append").parquet(f"{lk}/feed_actions.parquet")
+    stream_alerts.feed_alert_stream(spark, lk, target)
+    changed = {d for d in days() if files(d) != before.get(d)}
+    assert changed == {d for d in days() if d >= "_day=2025-04-15"}
