@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pulsekit.llm.simhash import LOWER, components
 from pulsekit.llm.tables import full_text, stored
 
-#: Members of a shingle's group that each member is compared with; larger groups are joined as a chain.
-REACH = 15
+#: Largest group of sets with a shingle in which all are compared by size and place; larger groups are joined as a chain.
+CROWD = 4096
 #: Shingles whose frequency is known to every task, at most.
-COMMON = 1 << 18
+COMMON = 1 << 19
 
 
 def shingles(text: str | None, width: int = 3) -> np.ndarray:
@@ -114,20 +114,17 @@ def clusters(columns: DataFrame, percent: int) -> DataFrame:
     """Groups of sets outside which no set has a link: (key, cluster).
 
     Within a shingle's group, sets whose size and shingles still to come allow a link are joined.
-    In groups with more than ``REACH`` others each set is joined with the next larger one, if
-    that is not too large, which can only make clusters larger than needed.
+    In groups of more than ``CROWD`` sets each is joined with the next larger one, if that is not
+    too large, which can only make clusters larger than needed.
     """
     group = Window.partitionBy("gram")
-    following = group.orderBy("n", "key").rowsBetween(1, REACH)
     met = columns.repartition("gram").dropDuplicates(["gram", "key"]).withColumn("members", F.count("*").over(group)).where("members > 1")
-    pairs = met.withColumn("others", F.collect_list(F.struct("n", "place", "key")).over(following)).select(
-        "key", "n", "place", "members", F.posexplode("others").alias("step", "other")
-    )
-    both = F.col("n") + F.col("other.n")
-    enough = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) * (100 + percent) >= percent * both
-    chained = (F.col("members") > REACH + 1) & (F.col("step") == 0)
-    near = pairs.where((100 * F.col("n") >= percent * F.col("other.n")) & (enough | chained))
-    links = near.select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b")).distinct()
+    few, other = met.where(F.col("members") <= CROWD), met.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "place")))
+    enough = F.least(F.expr("n - place"), F.expr("other_n - other_place")) * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
+    pairs = few.join(other, "gram").where((F.col("key") < F.col("other_key")) & enough).select("key", "other_key")
+    following = F.lead(F.struct("key", "n")).over(group.orderBy("n", "key"))
+    chain = met.where(F.col("members") > CROWD).withColumn("next", following).where(100 * F.col("n") >= percent * F.col("next.n")).select("key", "next.key")
+    links = pairs.union(chain).toDF("a", "b").distinct()
     found = components(links)
     return found.select(F.col("node").alias("key"), F.col("root").alias("cluster")).union(found.select("root", "root").distinct())
 

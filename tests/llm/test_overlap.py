@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pulsekit.llm import overlap
 from pulsekit.llm.overlap import overlap_groups
 
 SCHEMA = "doc_id long, text string, n long, key string, cluster string"
@@ -48,8 +49,9 @@ def documents(seed):
     return [(3 * i, t, None, "x", "y") for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("bin_size", [500_000, 2_000])
-def test_components_match_all_pairs(spark, bin_size):
+@pytest.mark.parametrize(("bin_size", "crowd"), [(500_000, 4096), (2_000, 5)])
+def test_components_match_all_pairs(spark, monkeypatch, bin_size, crowd):
+    monkeypatch.setattr(overlap, "CROWD", crowd)
     rows = documents(bin_size)
     got = overlap_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), bin_size=bin_size).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain(rows)
