@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,10 +21,22 @@ BITS = 1 << 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+Test = Callable[[np.ndarray | None, np.ndarray], np.ndarray]
+
+
+def hash_of(lang: str, word: bytes) -> int:
+    return xxhash.xxh64_intdigest(lang.encode() + b" " + word)
+
+
 class Shard:
-    """Texts as one row of word numbers, with 0 wherever a piece ends."""
+    """Texts as one row of word numbers, with 0 wherever a piece ends or a word fails ``keep``."""
+
+    def __init__(self, keep: Test | None = None):
+        self.keep = keep
+        self.clear()
 
-    def __init__(self):
+    def clear(self) -> None:
+        self.total: Counter[str] = Counter()
         self.parts: list[np.ndarray] = []
         self.numbers: dict[str, dict[bytes, int]] = {}
         self.names: list[tuple[str, bytes]] = [("", b"")]
@@ -31,23 +44,28 @@ class Shard:
 
     def add(self, lang: str, texts: list[str]) -> None:
         known = self.numbers.setdefault(lang, {b".": 0})
-        line = b" . ".join(t.encode("utf-8", "replace").translate(PIECES).replace(b".", b" . ") for t in texts) + b" ."
-        codes, words = pd.factorize(np.array(line.split(), object))
-        for word in words:
-            if word not in known:
-                known[word] = len(self.names)
-                self.names.append((lang, word))
-        row = np.array([known[w] for w in words], np.int32)[codes]
+        encoded = [t.encode("utf-8", "replace") for t in texts]
+        line = b" . ".join(t.translate(PIECES).replace(b".", b" . ") for t in encoded) + b" ."
+        tokens = line.split()
+        self.total[lang] += len(tokens) - tokens.count(b".")
+        codes, words = pd.factorize(np.array(tokens, object))
+        fresh = [w for w in words if w not in known]
+        if self.keep:
+            fresh = [w for w, kept in zip(fresh, self.keep(None, np.array([hash_of(lang, w) for w in fresh], np.uint64) * MIX)) if kept]
+        for word in fresh:
+            known[word] = len(self.names)
+            self.names.append((lang, word))
+        row = np.array([known.get(w, 0) for w in words], np.int32)[codes]
         self.parts.append(row[(row > 0) | (np.roll(row, 1) > 0)])  # one break in a row is enough
-        self.size += np.count_nonzero(row)
+        self.size += sum(map(len, encoded))
 
-    def phrases(self, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(self, keep: Test) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: where kept phrases first stand, how often they stand in the shard, and their hashes.
 
         ``keep`` tells from counts and hashes which phrases stay; longer ones are built only from these.
         """
-        words = np.concatenate([np.zeros(0, np.int32), *self.parts])
-        hashes = np.array([xxhash.xxh64_intdigest(lang.encode() + b" " + word) for lang, word in self.names], np.uint64)
+        self.parts = [words := np.concatenate(self.parts)]
+        hashes = np.array([hash_of(*name) for name in self.names], np.uint64)
         at, codes = np.flatnonzero(words), words[words > 0].astype(np.int64)
         label = np.full(len(words), -1, np.int32)
         for length in range(1, LONGEST + 1):
@@ -67,25 +85,25 @@ class Shard:
 
     def text(self, length: int, first: np.ndarray) -> tuple[list[str], list[str]]:
         """Language and words of the phrases that stand at ``first``."""
-        words = np.concatenate(self.parts)[first[:, None] + np.arange(length)] if len(first) else np.zeros((0, length), int)
+        words = self.parts[0][first[:, None] + np.arange(length)]
         return [self.names[row[0]][0] for row in words], [b" ".join(self.names[w][1] for w in row).decode("utf-8", "replace") for row in words]
 
 
-def shards(batches: Iterator[pd.DataFrame], words: int) -> Iterator[Shard]:
-    """The texts of a task in shards of about ``words`` words."""
-    shard = Shard()
+def shards(batches: Iterator[pd.DataFrame], size: int, keep: Test | None = None) -> Iterator[Shard]:
+    """The texts of a task in shards of ``size`` bytes or little more."""
+    shard = Shard(keep)
     for batch in batches:
         for lang, texts in batch["text"].groupby(batch["lang"]):
             for some in slices(texts.tolist()):
                 shard.add(lang, some)
-                if shard.size >= words:
+                if shard.size >= size:
                     yield shard
-                    shard = Shard()
+                    shard.clear()  # whoever read the shard still holds it
     if shard.size:
         yield shard
 
 
-def frequent_phrases(docs: DataFrame, support: int = 100, shard_words: int = 6_000_000) -> DataFrame:
+def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 20_000_000) -> DataFrame:
     """Exact counts (lang, length, phrase, f) of all phrases of up to five words with ``support`` places in a language.
 
     Length 0 holds the number of all words. The texts are mined in shards. A phrase with enough
@@ -95,14 +113,13 @@ def frequent_phrases(docs: DataFrame, support: int = 100, shard_words: int = 6_0
     which stays right but costs more; raise ``support`` with the size of the corpus.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), full_text().alias("text"))
-    # A word and what follows it take two bytes or more, so this many shards are full at most; each task has one more.
-    full = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // (2 * shard_words)
-    tasks = max(support // 8, full, 1)
-    lowered = -(-support // (tasks + full))
+    full = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
+    tasks = max(support // 8, full // 4, 1)
+    lowered = -(-support // (tasks + full))  # each task has at most one shard that is not full
     texts = texts.coalesce(tasks)
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard in shards(batches, shard_words):
+        for shard in shards(batches, shard_bytes):
             found = [hashes % np.uint64(BITS) for *_, hashes in shard.phrases(lambda counts, _: counts >= lowered)]
             yield pd.DataFrame({"slot": np.unique(np.concatenate(found)).astype(np.int64)})
 
@@ -119,14 +136,12 @@ def frequent_phrases(docs: DataFrame, support: int = 100, shard_words: int = 6_0
             slot = hashes % np.uint64(BITS)
             return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-        for shard in shards(batches, shard_words):
-            words = pd.Series(np.bincount(np.concatenate(shard.parts), minlength=len(shard.names))[1:])
-            total = words.groupby([lang for lang, _ in shard.names[1:]]).sum()
-            yield pd.DataFrame({"lang": total.index.astype(object), "length": 0, "phrase": "", "f": total.to_numpy()})
+        for shard in shards(batches, shard_bytes, candidate):
+            yield pd.DataFrame({"lang": list(shard.total), "length": 0, "phrase": "", "f": list(shard.total.values())})
             for length, first, counts, _ in shard.phrases(candidate):
-                if len(first):
-                    lang, phrase = shard.text(length, first)
-                    yield pd.DataFrame({"lang": lang, "length": length, "phrase": phrase, "f": counts})
+                for at in range(0, len(first), 50_000):
+                    lang, phrase = shard.text(length, first[at : at + 50_000])
+                    yield pd.DataFrame({"lang": lang, "length": length, "phrase": phrase, "f": counts[at : at + 50_000]})
 
     counted = texts.mapInPandas(count, "lang string, length int, phrase string, f long")
     return counted.groupBy("lang", "length", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= support) | (F.col("length") == 0))

@@ -31,13 +31,13 @@ def plain(rows, support, most):
     return sorted(result)
 
 
-@pytest.mark.parametrize(("support", "shard_words"), [(12, 10**6), (12, 300), (3, 50)])
-def test_phrases_match_plain_counting(spark, support, shard_words):
+@pytest.mark.parametrize(("support", "shard_bytes"), [(12, 10**6), (12, 2000), (3, 300)])
+def test_phrases_match_plain_counting(spark, support, shard_bytes):
     draw = random.Random(support)
     vocabulary = ["a", "B", "c", "é", "Ée", "dd", "e.g", "x\x1cy", "日本", "f"]
     texts = [None, "", " . ", "a b a b a b a", "Z" * 50_000] + ["".join(draw.choice(vocabulary) + draw.choice([" "] * 9 + ["\t", ", ", "\n", "\x0b", " ! "]) for _ in range(draw.randint(1, 60))) for _ in range(150)]
     rows = [(i, t, draw.choice(["en", "en", "de", None, "und"]), "x", "y") for i, t in enumerate(texts + ["once upon a time, once upon a time"] * 30)]
-    got = collocations.collocations(spark.createDataFrame(rows, SCHEMA).repartition(7), support=support, most=40, shard_words=shard_words)
+    got = collocations.collocations(spark.createDataFrame(rows, SCHEMA).repartition(7), support=support, most=40, shard_bytes=shard_bytes)
     assert sorted(tuple(r) for r in got.collect()) == plain(rows, support, 40)
 
 
