@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 Test = Callable[[np.ndarray | None, np.ndarray], np.ndarray]
 
 
+def grouped(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place and number of each distinct code, and for each place the rank of its code."""
+    order = np.argsort(codes, kind="stable")
+    ranked = codes[order]
+    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(codes) else np.empty(0, np.int64)
+    counts = np.diff(np.r_[starts, len(codes)])
+    rank = np.empty(len(codes), np.int32)
+    rank[order] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+    return order[starts], counts, rank
+
+
 def hash_of(lang: str, word: bytes) -> int:
     return xxhash.xxh64_intdigest(lang.encode() + b" " + word)
 
@@ -64,12 +76,12 @@ class Shard:
 
         ``keep`` tells from counts and hashes which phrases stay; longer ones are built only from these.
         """
-        self.parts = [words := np.concatenate(self.parts)]
+        self.parts, self.numbers = [words := np.concatenate(self.parts)], {}
         hashes = np.array([hash_of(*name) for name in self.names], np.uint64)
-        at, codes = np.flatnonzero(words), words[words > 0].astype(np.int64)
+        at, codes = np.flatnonzero(words).astype(np.int32), words[words > 0]
         label = np.full(len(words), -1, np.int32)
         for length in range(1, LONGEST + 1):
-            _, first, inverse, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+            first, counts, rank = grouped(codes)
             first = at[first]
             mixed = np.zeros(len(first), np.uint64)
             for step in range(length):
@@ -77,8 +89,8 @@ class Shard:
             kept = keep(counts, mixed)
             yield length, first[kept], counts[kept], mixed[kept]
             label[:] = -1
-            alive = kept[inverse]
-            label[at[alive]] = inverse[alive]
+            alive = kept[rank]
+            label[at[alive]] = rank[alive]
             at = at[alive]
             at = at[label[at + 1] >= 0]
             codes = label[at].astype(np.int64) << 32 | label[at + 1]
@@ -89,27 +101,29 @@ class Shard:
         return [self.names[row[0]][0] for row in words], [b" ".join(self.names[w][1] for w in row).decode("utf-8", "replace") for row in words]
 
 
-def shards(batches: Iterator[pd.DataFrame], size: int, keep: Test | None = None) -> Iterator[Shard]:
+def shards(batches: Iterator[pa.RecordBatch], size: int, keep: Test | None = None) -> Iterator[Shard]:
     """The texts of a task in shards of ``size`` bytes or little more."""
     shard = Shard(keep)
     for batch in batches:
-        for lang, texts in batch["text"].groupby(batch["lang"]):
-            for some in slices(texts.tolist()):
-                shard.add(lang, some)
-                if shard.size >= size:
-                    yield shard
-                    shard.clear()  # whoever read the shard still holds it
+        for at in range(0, batch.num_rows, 100):
+            for lang, texts in batch.slice(at, 100).to_pandas().groupby("lang")["text"]:
+                for some in slices(texts.tolist()):
+                    shard.add(lang, some)
+                    if shard.size >= size:
+                        yield shard
+                        shard.clear()  # whoever read the shard still holds it
     if shard.size:
         yield shard
 
 
-def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 20_000_000) -> DataFrame:
+def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 14_000_000) -> DataFrame:
     """Exact counts (lang, length, phrase, f) of all phrases of up to five words with ``support`` places in a language.
 
     Length 0 holds the number of all words. The texts are mined in shards. A phrase with enough
-    places in all has its share of them in at least one of the shards, so each shard marks what is
-    frequent by that lowered support, and all marked phrases are then counted everywhere.
-    The more shards, the lower their support: from ``support`` shards on they mark every phrase,
+    places in all has its share of them in at least one of the shards, so each shard reports what is
+    frequent by that lowered support. A shard that does not report a phrase has fewer places of it,
+    so the reports also tell which phrases can't have enough in all; the others are counted everywhere.
+    The more shards, the lower their support: from ``support`` shards on they report every phrase,
     which stays right but costs more; raise ``support`` with the size of the corpus.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), full_text().alias("text"))
@@ -118,18 +132,19 @@ def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 20_
     lowered = -(-support // (tasks + full))  # each task has at most one shard that is not full
     texts = texts.coalesce(tasks)
 
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
-            found = [hashes % np.uint64(BITS) for *_, hashes in shard.phrases(lambda counts, _: counts >= lowered)]
-            yield pd.DataFrame({"slot": np.unique(np.concatenate(found)).astype(np.int64)})
+            for _, _, counts, hashes in shard.phrases(lambda counts, _: counts >= lowered):
+                yield pa.RecordBatch.from_pydict({"slot": (hashes % np.uint64(BITS)).astype(np.int64), "more": counts - (lowered - 1)})
 
-    slots = texts.mapInPandas(mine, "slot long")
+    unreported = (lowered - 1) * (tasks + full)
+    slots = texts.mapInArrow(mine, "slot long, more long").groupBy("slot").agg(F.sum("more").alias("more")).where(F.col("more") >= support - unreported)
     marked = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(BITS >> 6, np.uint64)
     bits[marked["at"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
 
         def candidate(_, hashes: np.ndarray) -> np.ndarray:
@@ -137,13 +152,16 @@ def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 20_
             return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
         for shard in shards(batches, shard_bytes, candidate):
-            yield pd.DataFrame({"lang": list(shard.total), "length": 0, "phrase": "", "f": list(shard.total.values())})
+            yield rows(list(shard.total), 0, [""] * len(shard.total), list(shard.total.values()))
             for length, first, counts, _ in shard.phrases(candidate):
                 for at in range(0, len(first), 50_000):
                     lang, phrase = shard.text(length, first[at : at + 50_000])
-                    yield pd.DataFrame({"lang": lang, "length": length, "phrase": phrase, "f": counts[at : at + 50_000]})
+                    yield rows(lang, length, phrase, counts[at : at + 50_000])
+
+    def rows(lang: list[str], length: int, phrase: list[str], f) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(lang, "string"), pa.array([length] * len(lang), "int32"), pa.array(phrase, "string"), pa.array(f, "int64")], ["lang", "length", "phrase", "f"])
 
-    counted = texts.mapInPandas(count, "lang string, length int, phrase string, f long")
+    counted = texts.mapInArrow(count, "lang string, length int, phrase string, f long")
     return counted.groupBy("lang", "length", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= support) | (F.col("length") == 0))
 
 
