@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,20 +17,39 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 #: Clauses of common notices, each one sentence.
 TEMPLATES = (
     ("gpl", "this work is licensed under the gnu general public license version 3"),
+    ("gpl", "licensed under the gnu general public license version 2 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "this work is licensed under the gnu lesser general public license version 3"),
+    ("lgpl", "licensed under the gnu lesser general public license version 2 1"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "this work is licensed under the gnu affero general public license version 3"),
+    ("agpl", "licensed under the gnu affero general public license version 3 0"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "you may not use this file except in compliance with the license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by", "licensed under cc by 4 0"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
+    ("cc-by-nd", "licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0"),
+    ("cc-by-nc-sa", "licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0"),
+    ("cc-by-nc-nd", "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("mpl", "licensed under the mozilla public license version 2 0"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
 )
 #: A-Z to lower case; other ASCII characters that are not letters or digits to blanks.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 SENTENCE = re.compile(r"\n|[.!?;:](?=\s)")
+#: A template's match: minus its words found, minus their share of the template, length, first and last word, label. The least is the most specific.
+Match = tuple[int, float, int, int, int, str]
 
 
 def words_of(text: str) -> list[bytes]:
@@ -53,50 +72,72 @@ def index(frequency: dict[bytes, int], threshold: float) -> tuple[dict[bytes, li
     return prefixes, ordered
 
 
-def matches(block: set[bytes], prefixes: dict, ordered: list) -> Iterator[tuple[str, float]]:
-    """Templates whose share of words in the block reaches the threshold."""
-    first: dict[int, int] = {}
-    for word in block & prefixes.keys():
+def sentence_matches(block: list[bytes], start: int, prefixes: dict, ordered: list) -> Iterator[Match]:
+    """Templates whose share of words in the block reaches the threshold; the block begins at word ``start``."""
+    own, first = set(block), {}
+    for word in own & prefixes.keys():
         for template, place in prefixes[word]:
             first[template] = min(place, first.get(template, place))
     for template, place in first.items():
         label, words, need = ordered[template]
-        if len(block) >= need and len(words) - place >= need:  # length and position leave room for enough words
-            common = sum(w in block for w in words[place:])
-            if common >= need:
-                yield label, common / len(words)
+        if len(own) >= need and len(words) - place >= need:  # length and position leave room for enough words
+            common = own.intersection(words[place:])
+            if len(common) >= need:
+                places = [i for i, word in enumerate(block) if word in common]
+                yield -len(common), -len(common) / len(words), places[-1] - places[0], start + places[0], start + places[-1], label
 
 
-def running_matches(words: list[bytes], threshold: float, prefixes: dict, ordered: list) -> Iterator[tuple[str, float]]:
+def running_matches(words: list[bytes], threshold: float, prefixes: dict, ordered: list) -> Iterator[Match]:
     """Templates whose share of words reaches the threshold in some row of words, wherever lines and sentences end.
 
-    A row is as long as the template, plus the other words that the threshold allows.
+    A row is as long as the template, plus the other words that the threshold allows. Of rows that overlap, the best counts.
     """
     for template in {template for word in prefixes.keys() & set(words) for template, _ in prefixes[word]}:
         label, own, need = ordered[template]
         width = int(len(TEMPLATES[template][1].split()) / threshold + 1e-9)
-        places = [i for i, word in enumerate(words) if word in own]
+        known = set(own)
+        places = [i for i, word in enumerate(words) if word in known]
         inside: Counter[bytes] = Counter()
-        first = common = 0
+        first, best = 0, None
         for place in places:
             inside[words[place]] += 1
-            while place - places[first] >= width:
+            while place - places[first] >= width or inside[words[places[first]]] > 1:
                 gone = words[places[first]]
                 inside[gone] -= 1
                 if not inside[gone]:
                     del inside[gone]
                 first += 1
-            common = max(common, len(inside))
-        if common >= need:
-            yield label, common / len(own)
+            if len(inside) >= need:
+                start = places[first]
+                match = -len(inside), -len(inside) / len(own), place - start, start, place, label
+                if best and best[4] < start:
+                    yield best
+                    best = None
+                best = min(best or match, match)
+        if best:
+            yield best
+
+
+def most_specific(found: Iterable[Match]) -> dict[str, float]:
+    """Labels with their best share of words, without matches that overlap a more specific one."""
+    taken: list[tuple[int, int]] = []  # places of what is labelled, in order and apart
+    labels: dict[str, float] = {}
+    for _, share, _, start, end, label in sorted(found):
+        at = bisect_left(taken, (start, start))
+        if not (at and taken[at - 1][1] >= start or at < len(taken) and taken[at][0] <= end):
+            taken.insert(at, (start, end))
+            labels[label] = max(-share, labels.get(label, 0.0))
+    return labels
 
 
 def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Licence names and notices in every text of ``docs`` (doc_id, text).
 
     A notice is looked for in each sentence or line, and in rows of words that run across
-    their ends, as notices are often wrapped. The score is 1 with a name from ``PHRASES``, else the
+    their ends, as notices are often wrapped. Where several templates match, the one with the most
+    words found gives the label; names from ``PHRASES`` always give theirs. The score is 1 with a name from ``PHRASES``, else the
     best share of a matching template's words, else 0. Null texts have no words.
+    Rows that repeat a doc_id each get their own result; other columns are ignored.
     Word frequencies are counted over all documents, for the templates' words.
     """
     vocabulary = {w for _, text in TEMPLATES for w in text.encode().split()}
@@ -121,16 +162,20 @@ def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 line = b" " + b" ".join(words) + b" "
                 places, base = [], set()
                 for phrase, label in PHRASES.items():
-                    at = line.find(b" " + phrase.encode() + b" ")
-                    while at >= 0:
-                        places.append(line.count(b" ", 0, at))
+                    number = before = 0
+                    while (at := line.find(b" " + phrase.encode() + b" ", before)) >= 0:
+                        number += line.count(b" ", before, at)
+                        places.append(number)
                         base.add(label)
-                        at = line.find(b" " + phrase.encode() + b" ", at + 1)
+                        number, before = number + 1, at + 1
                 found: dict[str, float] = {}
                 if not rare.isdisjoint(words):
-                    blocks = (matches(set(words_of(block)) - {b""}, prefixes, ordered) for block in SENTENCE.split(text))
-                    for label, share in chain(running_matches(words, threshold, prefixes, ordered), *blocks):
-                        found[label] = max(share, found.get(label, 0.0))
+                    matches, start = list(running_matches(words, threshold, prefixes, ordered)), 0
+                    for sentence in SENTENCE.split(text):
+                        block = [w for w in words_of(sentence) if w]
+                        matches += sentence_matches(block, start, prefixes, ordered)
+                        start += len(block)
+                    found = most_specific(matches)
                 rows.append((
                     len(words), len(places), min(places, default=None), max(places, default=None),
                     ",".join(sorted(base)), ",".join(sorted(base | found.keys())), 1.0 if base else max(found.values(), default=0.0),

@@ -31,6 +31,7 @@ class Automaton:
 
     The examples form a prefix tree. From the root on, each state merges into the first
     kept state whose ending and next characters are statistically compatible, else it is kept.
+    A merge can give kept states new children, so this goes on until each child is a kept state.
     """
 
     def __init__(self, examples: list[str], doubt: float = 0.05):
@@ -50,17 +51,16 @@ class Automaton:
                 state = arc[1]
             self.visits[state] += 1
             self.ends[state] += 1
-        kept = [0]
-        for state in kept:
-            for char in sorted(self.arcs[state]):
+        self.kept = kept = dict.fromkeys([0])
+        while children := [(state, char) for state in kept for char, (_, to) in sorted(self.arcs[state].items()) if to not in kept]:
+            for state, char in children:
                 arc = self.arcs[state][char]
-                if arc[1] not in kept:
-                    same = next((k for k in kept if self.compatible(k, arc[1])), None)
-                    if same is None:
-                        kept.append(arc[1])
-                    else:
-                        old, arc[1] = arc[1], same
-                        self.fold(same, old)
+                same = next((k for k in kept if self.compatible(k, arc[1])), None)
+                if same is None:
+                    kept[arc[1]] = None
+                else:
+                    old, arc[1] = arc[1], same
+                    self.fold(same, old)
         self.logs = [  # by state: by known character log probability and next state, the same for others, log probability of the end
             ({c: (math.log((n + 0.01) / (v + 1)), to) for c, (n, to) in arcs.items()}, (math.log(0.01 / (v + 1)), 0), math.log((e + 0.01) / (v + 1)))
             for arcs, v, e in zip(self.arcs, self.visits, self.ends)

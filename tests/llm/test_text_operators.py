@@ -227,6 +227,90 @@ def test_wrapped_licence_notices(spark):
     assert [r.score for r in got] == [1.0, 1.0, 1.0, pytest.approx(11 / 13), 0.0]
 
 
+def test_only_the_most_specific_notice_counts(spark):
+    want = {
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+        "This library is free software; you can redistribute it and/or modify\nit under the terms of the GNU Lesser General Public License": "lgpl",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "Licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under CC BY-NC-ND 4.0.": "cc-by,cc-by-nc-nd",
+        "Licensed under the GNU General Public License, version 2.0": "gpl",
+        "Licensed under the GNU Affero General Public License, version 3.0. You may not use this file except in compliance with the License": "agpl,apache",
+    }
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(want.values())
+
+
+def test_licence_names_match_plain_search(spark):
+    """Random rows of the names' words, and one long text full of names."""
+    draw = random.Random(9)
+    words = ["gnu", "General", "public", "license", "Apache", "cc", "BY", "mit", "é", "x1"]
+    texts = ["".join(draw.choice(words) + draw.choice([" ", " ", "-", "\n", ". "]) for _ in range(draw.randint(0, 60))) for _ in range(200)]
+    texts.append("the MIT License " * 200_000)
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for r, text in zip(got[:-1], texts):
+        own = re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())
+        found = [(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()]
+        at = [i for i, _ in found]
+        assert tuple(r[1:6]) == (len(own), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in found})))
+    assert tuple(got[-1][1:6]) == (600_000, 200_000, 1, 599_998, "mit")
+
+
+def test_base_spans_match_plain_search():
+    """Made-up texts of pieces that nearly are credentials."""
+    draw = random.Random(10)
+    pieces = ["password", "Api_Key", "token", "\"", "'", " ", ":", "=", "abc", "deadbeef01", "0123456789abcdef", "AKIA", "Q7Q7Q7Q7", "é", "\n", "-"]
+
+    def run(text, at, allowed):
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def plain(text):
+        found, upper, hexed = [], set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), set("0123456789abcdef")
+        value = upper | set("abcdefghijklmnopqrstuvwxyz+/_.=-")
+        at = 0
+        while at < len(text):
+            end = at + 1
+            name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at : at + len(n)].lower() == n), None)
+            if name:
+                i = at + len(name)
+                i = run(text, i + (text[i : i + 1] in ("'", '"')), " ")
+                if text[i : i + 1] in (":", "="):
+                    i = run(text, i + 1, " ")
+                    i += text[i : i + 1] in ("'", '"')
+                    stop = run(text, i, value)
+                    if stop > i:
+                        end = stop
+                        if stop - i >= 6:
+                            found.append((at, 0, stop))
+            at = end
+        for kind, first, allowed, least in ((1, "AKIA", upper, 20), (2, "", hexed, 24)):
+            at = 0
+            while at < len(text):
+                stop = run(text, at + len(first), allowed) if text.startswith(first, at) else at
+                if stop - at >= least:
+                    found.append((at, kind, stop))
+                at = max(stop, at + 1) if stop > at + len(first) else at + 1
+        return sorted(found)
+
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 14)))
+        assert [x[:3] for x in secrets.base_spans(text)] == plain(text), text
+
+
+def test_states_of_one_format_merge(spark):
+    """Made-up keys of one format: few states remain, and an unlabelled key is found."""
+    draw = random.Random(11)
+    made = lambda: "ghp_" + "".join(draw.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=36))
+    assert len(secrets.Automaton([made() for _ in range(150)]).kept) < 20
+    prose = "Several ordinary sentences describe weather, travelling, gardening, furniture, kitchens and neighbours. "
+    texts = [f"{prose}token={made()} " for _ in range(150)] + [f"see {made()} there"]
+    got = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.spans for r in got.where("doc_id = 150").collect()] == ["format:4:44"]
+
+
 def test_secrets(spark):
     """Made-up credentials: labelled ones teach a format that also occurs without a label."""
     draw = random.Random(3)
