@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.llm.tables import full_text, stored
+from pulsekit.llm.tables import full_text, kept_rows, stored
 
 #: A white-space run that is not already one single space.
 LOOSE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
+def clean_text() -> Column:
+    """The text with one space for each run of white space."""
+    return F.regexp_replace(full_text(), LOOSE_SPACE, " ")
+
+
 def duplicate_groups(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): the smallest doc_id with an equal text.
 
@@ -22,9 +27,8 @@ def duplicate_groups(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFr
     the runs as well, so the rows of a text with very many copies stay spread over them.
     Rows that repeat a doc_id and its text share one verdict; other columns are ignored.
     """
-    text = F.regexp_replace(full_text(), LOOSE_SPACE, " ")
     digests = stored(
-        docs.select("doc_id", text.alias("clean")).select(
+        docs.select("doc_id", clean_text().alias("clean")).select(
             "doc_id",
             F.sha2("clean", 256).alias("text_sha256"),
             F.xxhash64("clean").alias("proof"),
@@ -47,9 +51,12 @@ def duplicate_groups(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFr
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, that of the smallest doc_id.
+
+    Different texts under one doc_id, or under none, all stay. A null text equals the empty one.
+    """
+    verdicts = duplicate_groups(docs).select("doc_id", F.col("text_sha256").alias("key"), "kept")
+    return kept_rows(docs, F.sha2(clean_text(), 256), verdicts)
 
 
 def exact_duplicates(spark, lake: str) -> DataFrame:

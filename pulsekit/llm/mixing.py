@@ -94,7 +94,12 @@ def mixed(spark, docs: DataFrame, lake: str) -> DataFrame:
 
 
 def repeated_documents(spark, docs: DataFrame, lake: str) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it."""
-    times = mixed(spark, docs, lake).where("times > 0").select("doc_id", F.col("times").alias("_times"))
-    copies = docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return copies.select(docs.columns)
+    """``docs`` with each row as often as the mix takes it.
+
+    Rows with the same doc_id, source and size are taken equally often.
+    """
+    own = ["doc_id", "source", "size"]
+    times = mixed(spark, docs, lake).groupBy(own).agg(F.max("times").alias("times")).where("times > 0")
+    rows = docs.select(F.struct("*").alias("row"), *(F.col(c).alias(f"own_{c}") for c in own[:2]), word_count().alias("own_size"))
+    same = [rows[f"own_{c}"].eqNullSafe(times[c]) for c in own]
+    return rows.join(times, same).select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

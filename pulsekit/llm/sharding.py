@@ -102,12 +102,6 @@ def assign_shards(docs: DataFrame, shards: int | None = None, target_bytes: int
     )
 
 
-def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write ``docs`` as one folder of Parquet files for each shard, in slot order within a file."""
-    placed = assign_shards(docs, **options).select("doc_id", "shard", "slot")
-    docs.join(placed, "doc_id").repartition("shard", F.floor(F.col("slot") / 100_000)).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def document_shards(spark, lake: str) -> DataFrame:
     """The lake's documents in 24 shards of near-equal bytes."""
     placed = assign_shards(spark.read.parquet(f"{lake}/documents.parquet"), shards=24)

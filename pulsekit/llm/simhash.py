@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.llm.tables import stored
+from pulsekit.llm.tables import full_text, kept_rows, stored
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Two-bit segments: a fingerprint is 32 counts of 0, 1 or 2 set bits, 16 in each half.
@@ -145,31 +145,37 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Fingerprint and component of every row of ``docs`` (doc_id, text).
+    """Fingerprint, component and text hash of every row of ``docs`` (doc_id, text).
 
     Documents link when their fingerprints differ in at most ``distance`` bits; a component
     is named after its smallest doc_id. Equal fingerprints are joined as one before any
     comparison. Texts without words, null ones included, have fingerprint zero and link like others.
+    Rows that repeat a doc_id each get their own result; other columns are ignored.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64), "text_hash": batch["text_hash"]})
 
-    printed = stored(docs.select("doc_id", "text").mapInPandas(run, "doc_id long, print long"), "fingerprints")
+    printed = stored(docs.select("doc_id", "text", F.xxhash64(full_text()).alias("text_hash")).mapInPandas(run, "doc_id long, print long, text_hash long"), "fingerprints")
     classes = stored(printed.groupBy("print").agg(F.min("doc_id").alias("first")), "classes")
     roots = components(near_links(classes, distance))
     grouped = classes.join(roots, classes["print"] == roots["node"], "left").withColumn("root", F.coalesce("root", "print"))
     named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     members = grouped.join(named, "root").select("print", "component_id")
-    return printed.join(members, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return printed.join(members, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each component."""
-    dropped = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with the document of the smallest doc_id of each component.
+
+    If that doc_id has several texts in the component, all of them stay, but equal ones only once.
+    So do texts without a doc_id, if no document of their component has one.
+    """
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    verdicts = near_duplicate_groups(docs).select("doc_id", F.col("text_hash").alias("key"), kept)
+    return kept_rows(docs, F.xxhash64(full_text()), verdicts)
 
 
 def near_duplicates(spark, lake: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,20 +115,31 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: i
     return names, [(np.frombuffer(own, np.int32), np.frombuffer(swapped, np.int32), toxic) for own, swapped, toxic in rows]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, vocabulary: int = 1_000) -> DataFrame:
+def classifier(docs: DataFrame, labels: DataFrame, sample: int = 12_000, vocabulary: int = 1_000) -> Callable[[Iterable[str | None]], np.ndarray]:
+    """A function that scores texts, learned from the labelled documents."""
+    names, rows = training_rows(docs, labels, sample, vocabulary)
+    weights, bias = fit(names, rows) if rows else ({}, -1e3)
+    known = set(weights)
+
+    def scores(texts: Iterable[str | None]) -> np.ndarray:
+        sums = np.array([bias + sum(weights[f] for f in features(words_of(t)) & known) for t in texts], float)
+        return 1 / (1 + np.exp(-np.clip(sums, -700, 700)))
+
+    return scores
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """Toxicity score of every row of ``docs`` (doc_id, text), learned from ``labels`` (doc_id, toxic).
 
     Labels other than 0 and 1 are ignored; of repeated labels the larger counts. Without
     any labels every score is 0. Whole texts are read; a null text scores like the empty one.
+    ``options`` are those of ``classifier``.
     """
-    names, rows = training_rows(docs, labels, sample, vocabulary)
-    weights, bias = fit(names, rows) if rows else ({}, -1e3)
-    known = set(weights)
+    scores_of = classifier(docs, labels, **options)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums = np.array([bias + sum(weights[f] for f in features(words_of(t)) & known) for t in batch["text"]])
-            scores = 1 / (1 + np.exp(-np.clip(sums, -700, 700)))
+            scores = scores_of(batch["text"])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype("int32")})
 
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
@@ -140,6 +152,11 @@ def toxicity_scores(spark, lake: str) -> DataFrame:
 
 
 def without_toxic(spark, docs: DataFrame, lake: str) -> DataFrame:
-    """``docs`` without those the classifier rejects."""
-    rejected = score_toxicity(docs, spark.read.parquet(f"{lake}/labels.parquet")).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text the classifier rejects; all other rows stay as they are, repeated ones too."""
+    scores_of = classifier(docs, spark.read.parquet(f"{lake}/labels.parquet"))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores_of(text.as_py() for text in batch["text"]) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)

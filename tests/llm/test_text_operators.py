@@ -66,6 +66,22 @@ def test_exact_duplicates(docs, data):
     assert exact_dedup.without_duplicates(docs).count() == len(groups)
 
 
+def test_no_text_is_lost_where_ids_repeat(spark, lake_small):
+    """Repeated and null ids with equal and different texts, and columns named like the operators' own."""
+    draw = random.Random(12)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(4))
+    table = [(1, a), (1, b), (2, a), (2, c), (2, c), (None, d), (None, d), (None, b), (3, None), (4, "")]
+    names = ["key", "kept", "row", "times", "text_key", "copies"]
+    frame = spark.createDataFrame([(i, t, "en", "s", *"uvwxyz") for i, t in table], ", ".join(["doc_id long", "text string", "lang string", "source string", *(f"{n} string" for n in names)]))
+    want = sorted([(1, a), (1, b), (2, c), (None, d), (3, None)], key=str)
+    for operator in (exact_dedup.without_duplicates, simhash.without_near_duplicates):
+        got = operator(frame)
+        assert got.columns == frame.columns and sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == want
+    assert toxicity.without_toxic(spark, frame, lake_small).count() == len(table)
+    mixed = mixing.repeated_documents(spark, frame, lake_small)
+    assert mixed.columns == frame.columns and {(r.doc_id, r.text) for r in mixed.collect()} >= {(i, t) for i, t in table if t}
+
+
 def test_simhash_components(docs, data):
     prints = {}
     for i, t, *_ in data:
