@@ -32,11 +32,16 @@ def backtest(series: DataFrame, multipliers=MULTIPLIERS, window_sizes=WINDOW_SIZ
     """
     w = Window.partitionBy("metric").orderBy("ts")
     trailing = w.rowsBetween(-(smooth // 2), 0)
+    frames = {n: w.rowsBetween(-n, -1) for n in window_sizes}
+    # Each statistic is a column of its own first, so that it is computed once for all settings.
+    statistics = [
+        c.alias(f"{name}_{n}") for n, frame in frames.items()
+        for name, c in zip(("q25", "q75", "mean", "sd"), (*det.quartiles(frame, n), *det.moments(frame, n)))
+    ]
+    series = series.select("metric", "ts", "value", *statistics)
     cols, settings = [], []
     for n in window_sizes:
-        frame = w.rowsBetween(-n, -1)
-        q25, q75 = det.quartiles(frame, n)
-        mean, sd = det.moments(frame, n)
+        q25, q75, mean, sd = (F.col(f"{name}_{n}") for name in ("q25", "q75", "mean", "sd"))
         for m in multipliers:
             tag = f"{n}_{int(m * 10)}"
             cols += [(q25 - F.lit(m) * (q75 - q25)).alias(f"iqr_rl_{tag}"), (q75 + F.lit(m) * (q75 - q25)).alias(f"iqr_ru_{tag}"),

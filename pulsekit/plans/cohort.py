@@ -18,6 +18,7 @@ from pulsekit import DEFAULT_AS_OF
 from pulsekit.functions.time import on_days, report_day
 from pulsekit.operators import activity as act
 from pulsekit.sources import lake, tables
+from pulsekit.streaming import incremental
 
 
 def slice_rows_for_day(feed: DataFrame, messages: DataFrame, day: date, sender_tuples: DataFrame | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def cohort_slice_report(
     day = report_day(as_of)
     tuples = None
     if sender_tuples_table:
-        tuples = spark.read.parquet(sender_tuples_table).select("user_id", *act.ATTRIBUTES)
+        tuples = incremental.read_sender_tuples(spark, sender_tuples_table)
     rows = slice_rows_for_day(lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir), day, tuples)
     table = report_table or tables.new_table_path(spark, "cohort_slices")
     measures = tables.measure_type(spark, table)

@@ -16,6 +16,7 @@ from pulsekit.functions.time import day_start, on_days, report_day, time_between
 from pulsekit.operators import kpis
 from pulsekit.operators.notes import feed_report_note, kpi_report_note, new_users_notes
 from pulsekit.sources import lake, tables
+from pulsekit.streaming import incremental
 
 FEED_CHART_METRICS = ["views", "likes", "ctr", "dau"]
 
@@ -96,7 +97,7 @@ def new_users_comparison(
     """
     day = report_day(as_of)
     if first_touch_table:
-        counts = kpis.new_users_by_day_source(spark.read.parquet(first_touch_table).select("user_id", "start_day", "source"))
+        counts = kpis.new_users_by_day_source(incremental.read_first_touch(spark, first_touch_table))
     else:
         counts = new_user_counts(lake.feed_actions(spark, data_dir))
     rows = kpis.new_users_comparison(counts, day).checkpoint(eager=True)

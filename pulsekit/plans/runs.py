@@ -21,24 +21,26 @@ from pyspark.sql import types as T
 from pulsekit import DEFAULT_AS_OF
 from pulsekit.functions.time import day_start, ntz_literal, report_day, time_between
 from pulsekit.operators import activity as act
+from pulsekit.operators import kpis
 from pulsekit.operators.notes import alert_notes
 from pulsekit.plans import alerts, cohort, daily, messages
 from pulsekit.sources import lake, schemas, tables
+from pulsekit.streaming import incremental
 
 
-def run_notes(feed: DataFrame, msgs: DataFrame, as_of: datetime, with_alerts: bool = True) -> DataFrame:
-    """The run's notifications with ``created_at`` = the run time ``as_of``."""
-    notes = messages.daily_notes(feed, msgs, as_of)
-    if with_alerts:
-        notes = notes.unionByName(alert_notes(alerts.anomaly_alerts(alerts.window_series(feed, as_of))))
-    return notes.withColumn("created_at", ntz_literal(as_of))
+def run_notes(feed: DataFrame, msgs: DataFrame, as_of: datetime) -> DataFrame:
+    """The notifications of the daily reports and the alerts, with ``created_at`` = the run time ``as_of``."""
+    found = alert_notes(alerts.anomaly_alerts(alerts.window_series(feed, as_of)))
+    return messages.daily_notes(feed, msgs, as_of).unionByName(found).withColumn("created_at", ntz_literal(as_of))
 
 
-def upsert_report_day(spark: SparkSession, feed: DataFrame, msgs: DataFrame, report_table: str, as_of: datetime) -> int:
+def upsert_report_day(
+    spark: SparkSession, feed: DataFrame, msgs: DataFrame, report_table: str, as_of: datetime, tuples: DataFrame | None = None
+) -> int:
     """Replace the report day in the slice table (creating it if absent); returns the rows written."""
     day = report_day(as_of)
     tables.create_report_table(spark, report_table)
-    rows = tables.as_report_rows(cohort.slice_rows_for_day(feed, msgs, day))
+    rows = tables.as_report_rows(cohort.slice_rows_for_day(feed, msgs, day, tuples))
     tables.replace_partition(rows, report_table, "event_date", day)
     return tables.read_report_table(spark, report_table).where(F.col("event_date") == F.lit(day)).count()
 
@@ -61,8 +63,8 @@ def store_report(df: DataFrame, path: str, day: date) -> None:
     tables.replace_partition(df.withColumn("report_day", F.lit(day)), path, "report_day", day)
 
 
-def stored_rows(spark: SparkSession, path: str, day: date) -> int:
-    return spark.read.parquet(path).where(F.col("report_day") == F.lit(day)).count()
+def stored_report(spark: SparkSession, path: str, day: date) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("report_day") == F.lit(day))
 
 
 DAILY_RUN_JOBS = ["cohort_slices", "feed_daily_report", "app_kpi_comparison", "new_users_comparison", "notify_outbox"]
@@ -75,9 +77,14 @@ def daily_report_run(
     outbox_table: str,
     reports_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
+    first_touch_table: str | None = None,
+    sender_tuples_table: str | None = None,
 ) -> DataFrame:
     """The daily run: slice report upsert, the three reports, and their four notifications.
 
+    Each report is computed once; the notifications are written from its stored rows.
+    With the two user tables that ``streaming.incremental`` maintains, the run reads only
+    the days it reports on; without them it reads all history for users' first days and attributes.
     Steps run in order and each is idempotent, so after a failure the run can
     simply be repeated.  Returns ``(job, row_count)``: the rows each output
     received in this run (a repeated run appends no notifications).
@@ -85,16 +92,20 @@ def daily_report_run(
     feed, msgs = lake.feed_actions(spark, data_dir), lake.message_actions(spark, data_dir)
     day = report_day(as_of)
     base = reports_dir.rstrip("/")
-    counts = {"cohort_slices": upsert_report_day(spark, feed, msgs, report_table, as_of)}
+    tuples = incremental.read_sender_tuples(spark, sender_tuples_table) if sender_tuples_table else None
+    first = incremental.read_first_touch(spark, first_touch_table) if first_touch_table else kpis.user_first_touch(feed)
+    counts = {"cohort_slices": upsert_report_day(spark, feed, msgs, report_table, as_of, tuples)}
     outputs = {
         "feed_daily_report": daily.feed_report_rows(feed, as_of),
         "app_kpi_comparison": daily.comparison_kpis(feed, msgs, as_of),
-        "new_users_comparison": messages.daily_new_users(feed, as_of),
+        "new_users_comparison": kpis.new_users_comparison(kpis.new_users_by_day_source(first), day),
     }
+    reports = []
     for name, rows in outputs.items():
         store_report(rows, f"{base}/{name}", day)
-        counts[name] = stored_rows(spark, f"{base}/{name}", day)
-    counts["notify_outbox"] = tables.append_notifications(spark, outbox_table, run_notes(feed, msgs, as_of, with_alerts=False))
+        reports.append(stored_report(spark, f"{base}/{name}", day))
+        counts[name] = reports[-1].count()
+    counts["notify_outbox"] = tables.deliver(spark, outbox_table, messages.report_notes(*reports, day), as_of)
     schema = T.StructType([T.StructField("job", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame([(job, int(counts[job])) for job in DAILY_RUN_JOBS], schema)
 

@@ -1,38 +1,7 @@
-"""Idempotent micro-batch sinks: keyed upserts into day- or bucket-partitioned Parquet tables.
-
-Streaming aggregations run in update mode, so each micro-batch carries the
-*full* current values of the keys it changed.  Writing them is an upsert:
-the touched partitions are rebuilt from their old rows minus the changed keys
-plus the new rows, and replaced with dynamic partition overwrite.  Replaying a
-micro-batch rewrites the same values, so the sink is exactly-once together
-with the query's checkpoint.
-"""
+"""Running a streaming query over everything that has arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pulsekit.sources import tables
-
-
-def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, keys, partition_col: str) -> None:
-    """Replace the rows of ``keys`` in the table at ``path`` with ``rows`` (partitioned by ``partition_col``)."""
-    keys = list(keys)
-    if tables.path_exists(spark, path):
-        touched = rows.select(partition_col).distinct()
-        kept = (
-            spark.read.parquet(path)
-            .join(touched, partition_col, "left_semi")
-            .join(rows.select(*keys), keys, "left_anti")
-            .select(*rows.columns)
-        )
-        merged = kept.unionByName(rows)
-    else:
-        merged = rows
-    # The merged partitions are materialised in the checkpoint folder before the
-    # old files are replaced, so the write never reads the files it overwrites.
-    tables.write_partitions(merged.checkpoint(eager=True), path, [partition_col])
-
 
 def run_to_end(query_writer, checkpoint: str):
     """Start a stream that processes everything available, then stops; waits for it."""

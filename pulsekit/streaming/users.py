@@ -1,39 +1,20 @@
 """Streaming new users per first-seen day and source.
 
-A streaming aggregation keeps each user's earliest ``(time, source)`` in
-state (one entry per user, restored from the checkpoint on restart).  Each
-micro-batch upserts the users whose first touch changed into a first-touch
-table, then recounts users per ``(start_day, source)`` from that table, so a
-late event with an earlier time moves its user to the earlier group.
+Each micro-batch is merged into a stored first-touch table, which only gains
+the users whose first touch the batch changed; then users are counted per
+``(start_day, source)`` from that table.  A late event with an earlier time so
+moves its user to the earlier group.  The stream keeps no state of its own, and
+a micro-batch that is repeated after a failure adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsekit.operators.kpis import new_users_by_day_source
 from pulsekit.sources import lake, tables
-from pulsekit.streaming.incremental import DEFAULT_USER_BUCKETS, user_bucket
-from pulsekit.streaming.sinks import run_to_end, upsert_by_key
-
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
-def first_touch_updates(events: DataFrame) -> DataFrame:
-    best = events.where(F.col("time").isNotNull()).groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("_b"))
-    return best.select(
-        "user_id", F.col("_b.time").alias("first_time"), F.to_date("_b.time").alias("start_day"), F.col("_b.source").alias("source")
-    )
+from pulsekit.streaming.incremental import DEFAULT_USER_BUCKETS, merge_first_touch, read_first_touch
+from pulsekit.streaming.sinks import run_to_end
 
 
 def new_users_stream(
@@ -43,13 +24,11 @@ def new_users_stream(
     """Stream the lake's feed log into first-touch and new-user tables; returns the new-user counts."""
     target = (target_dir or tables.new_table_path(spark, "new-users-stream")).rstrip("/")
     first_touch, counts = f"{target}/first_touch", f"{target}/new_users"
-    use_rocksdb_state(spark)
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(spark, batch.withColumn("user_bucket", user_bucket(buckets)), first_touch, ["user_id"], "user_bucket")
-        stored = spark.read.parquet(first_touch)
-        new_users_by_day_source(stored).write.mode("overwrite").parquet(counts)
+        merge_first_touch(spark, first_touch, batch, buckets)
+        new_users_by_day_source(read_first_touch(spark, first_touch)).write.mode("overwrite").parquet(counts)
 
-    updates = first_touch_updates(lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files))
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(write), f"{target}/checkpoint")
+    events = lake.feed_stream(spark, lake.lake_stream_path(data_dir, "feed_actions"), max_files)
+    run_to_end(events.writeStream.foreachBatch(write), f"{target}/checkpoint")
     return spark.read.parquet(counts).select("start_day", "source", "new_users")

@@ -3,6 +3,7 @@
 from pulsekit.plans import quality, runs
 from pulsekit.plans import backtest
 from pulsekit.sources import lake, loaders, tables
+from pulsekit.streaming import incremental
 from tests.frames import assert_same_rows, run_sql
 
 
@@ -42,6 +43,17 @@ def test_daily_report_run_counts_and_rerun(spark, lake_small, scratch):
     assert sorted(tables.read_outbox(spark, outbox).collect()) == before
 
 
+def test_daily_report_run_with_maintained_user_tables(spark, lake_small, scratch):
+    """The same reports and notifications as from all history."""
+    users = {"first_touch_table": f"{scratch}/first", "sender_tuples_table": f"{scratch}/tuples"}
+    incremental.merge_first_touch(spark, users["first_touch_table"], lake.feed_actions(spark, lake_small))
+    incremental.merge_sender_tuples(spark, users["sender_tuples_table"], lake.message_actions(spark, lake_small))
+    for name, options in (("plain", {}), ("kept", users)):
+        runs.daily_report_run(spark, lake_small, f"{scratch}/{name}/slices", f"{scratch}/{name}/outbox", f"{scratch}/{name}/reports", **options)
+    for table in ("slices", "outbox", "reports/new_users_comparison", "reports/feed_daily_report"):
+        assert_same_rows(spark.read.parquet(f"{scratch}/kept/{table}"), spark.read.parquet(f"{scratch}/plain/{table}").toPandas())
+
+
 def test_input_quality_summary(spark, lake_odd):
     assert_same_rows(quality.input_quality_summary(spark, lake_odd), run_sql(lake_odd, quality.INPUT_QUALITY_SUMMARY_SQL))
 
@@ -68,3 +80,8 @@ def test_detector_backtest(spark, lake_small):
 
 def test_alert_run_replay(spark, lake_small):
     assert_same_rows(backtest.alert_run_replay(spark, lake_small), run_sql(lake_small, backtest.ALERT_RUN_REPLAY_SQL))
+
+
+def test_backtest_computes_each_quartile_once(spark, lake_tiny):
+    plan = backtest.detector_backtest(spark, lake_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("percentile(value") == 2 * len(backtest.WINDOW_SIZES)

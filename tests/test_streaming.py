@@ -134,6 +134,49 @@ def test_sender_tuples_upsert_equals_history_after_every_batch(spark, stream_lak
     assert_same_rows(incremental.read_sender_tuples(spark, table), expected)
 
 
+def _data_files(table):
+    return {os.path.join(d, f) for d, _, files in os.walk(table) for f in files if f.endswith(".parquet")}
+
+
+def test_user_tables_gain_only_what_a_batch_changes(spark, scratch):
+    """Events made up for the test; the number of folders changes on the way."""
+
+    def feed(*values):
+        text = ", ".join(f"({u}L, timestamp_ntz'{t}', {s})" for u, t, s in values)
+        return spark.sql(f"select * from values {text} as t(user_id, time, source)")
+
+    def first():
+        return {(r.user_id, str(r.first_time), r.source) for r in incremental.read_first_touch(spark, table).collect()}
+
+    table = f"{scratch}/first"
+    incremental.merge_first_touch(spark, table, feed((1, "2025-04-01", "'ads'")).limit(0))
+    assert first() == set()
+    history = feed(*((u, "2025-04-02 10:00:00", "'organic'") for u in range(50)))
+    incremental.merge_first_touch(spark, table, history, buckets=8)
+    before = _data_files(table)
+    incremental.merge_first_touch(spark, table, history, buckets=8)
+    assert _data_files(table) == before
+    late = feed((7, "2025-04-01 09:00:00", "'ads'"), (8, "2025-04-02 10:00:00", "NULL"), (9, "2025-04-03 10:00:00", "'ads'"))
+    incremental.merge_first_touch(spark, table, late, buckets=3)
+    assert before < _data_files(table) and len(_data_files(table)) <= len(before) + 2
+    expected = {(u, "2025-04-02 10:00:00", "organic") for u in range(50) if u not in (7, 8)}
+    expected |= {(7, "2025-04-01 09:00:00", "ads"), (8, "2025-04-02 10:00:00", None)}
+    assert first() == expected
+    incremental.compact_first_touch(spark, table)
+    assert first() == expected and not _data_files(table) & before
+
+
+def test_sender_tuples_are_added_once(spark, scratch):
+    table = f"{scratch}/tuples"
+    batch = spark.sql("select * from values (1L, 'iOS', 1, NULL), (1L, 'iOS', 1, 30), (1L, 'iOS', 1, 30), (2L, NULL, NULL, NULL) t(user_id, os, gender, age)")
+    incremental.merge_sender_tuples(spark, table, batch, buckets=4)
+    before = _data_files(table)
+    incremental.merge_sender_tuples(spark, table, batch, buckets=2)
+    assert _data_files(table) == before
+    incremental.compact_sender_tuples(spark, table)
+    assert_same_rows(incremental.read_sender_tuples(spark, table), batch.distinct().toPandas())
+
+
 def test_app_alert_stream_equals_all_time_alerts(spark, lake_tiny, stream_lake):
     lk, target = stream_lake["dir"], stream_lake["target"]
     arrive(stream_lake["feed"], lk, "feed_actions")
