@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.llm.tables import full_text, kept_rows, stored
@@ -16,13 +16,23 @@ def clean_text() -> Column:
     return F.regexp_replace(full_text(), LOOSE_SPACE, " ")
 
 
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """Put the rows of each ``run`` in digest order and keep the smallest keep_id of each digest, with the sum of group_size.
+
+    ``runs`` has one row per digest of each run that goes into the merge, so no digest has more rows than runs meet.
+    """
+    same = Window.partitionBy("run", "text_sha256", "proof")
+    ranked = runs.withColumn("place", F.row_number().over(same.orderBy(F.col("keep_id").asc_nulls_last())))
+    return ranked.withColumn("group_size", F.sum("group_size").over(same)).where("place = 1").drop("place")
+
+
 def duplicate_groups(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): the smallest doc_id with an equal text.
 
     Texts are equal when they match after each white-space run becomes one space; a
     null text equals the empty one. Each document belongs to one of ``runs`` runs.
-    A run is first reduced to one row per digest, then ``fan_in`` runs merge per round,
-    keeping the smallest identifier, until one is left. An independent second hash
+    A run is first reduced to one row per digest, then ``fan_in`` runs are sorted together
+    per round, keeping the smallest identifier, until one is left. An independent second hash
     travels with the digest and must agree in every merge. The way back goes through
     the runs as well, so the rows of a text with very many copies stay spread over them.
     Rows that repeat a doc_id and its text share one verdict; other columns are ignored.
@@ -41,9 +51,7 @@ def duplicate_groups(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFr
     merged = leaves
     while runs > 1:
         runs = -(-runs // fan_in)
-        merged = merged.groupBy(*text_key, F.floor(F.col("run") / fan_in).alias("run")).agg(
-            F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-        )
+        merged = merge_runs(merged.withColumn("run", F.floor(F.col("run") / fan_in)))
     verdicts = leaves.select(*text_key, "run").join(merged.drop("run"), text_key)
     return digests.join(verdicts, [*text_key, "run"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"

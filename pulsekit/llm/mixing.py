@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from pulsekit.llm.tables import stored, word_count
 
 
+#: Steps into which each doubling of a sampling key is divided to count rows.
+STEPS = 32
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Word budget of each source (source, source_size).
 
@@ -37,6 +41,21 @@ def mix_sources(docs: DataFrame, quality: Column, **options) -> DataFrame:
     return mix_sized(docs.select("doc_id", "source", word_count().alias("size"), quality.alias("quality")), **options)
 
 
+def binned(rated: DataFrame, bin_rows: int) -> DataFrame:
+    """``rated`` (source, key) with a ``bin`` per row: within each source, bins follow the keys and hold about ``bin_rows`` rows.
+
+    Rows are counted in narrow steps of the key's logarithm, whatever the keys' distribution.
+    Inside a step the keys lie almost evenly, so it is divided in proportion.
+    """
+    spot = F.log2("key") * STEPS
+    rows = rated.withColumn("spot", spot).withColumn("step", F.floor("spot"))
+    earlier = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = rows.groupBy("source", "step").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    place = F.col("before") + (F.col("spot") - F.col("r.step")) * F.col("n")
+    joined = rows.alias("r").join(steps.alias("s"), F.expr("r.source <=> s.source and r.step = s.step"))
+    return joined.select(*(F.col(f"r.{c}") for c in rated.columns), F.floor(place / bin_rows).alias("bin"))
+
+
 def mix_sized(
     sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
     most: float = 2.0, bin_rows: int = 20_000, seed: int = 17,
@@ -46,15 +65,14 @@ def mix_sized(
     A source's budget first pays for complete epochs. The rest goes to the documents
     with the smallest exponential keys, drawn at a rate of their quality (positive;
     null is 1), until the next document would miss the budget by more than it helps.
-    Keys come from doc_id and ``seed``, so reruns agree. Keys are cut into bins by value
-    and only bins are summed per source, so a source of any size is spread over tasks.
+    Keys come from doc_id and ``seed``, so reruns agree. Keys are cut into bins of
+    about ``bin_rows`` rows and only bins are summed per source, so a source of any size is spread over tasks.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rated = stored(
         sized.select("doc_id", "source", "size", (-F.log(uniform) / F.coalesce("quality", F.lit(1.0))).alias("key")), "mix"
     )
-    bins = max(1, rated.count() // bin_rows)
-    rated = rated.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * bins))
+    rated = binned(rated, bin_rows)
     by_bin = rated.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     targets = source_targets(by_bin.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights, share, most)
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

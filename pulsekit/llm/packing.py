@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -12,34 +13,50 @@ from pyspark.sql import functions as F
 from pulsekit.llm.tables import word_count
 
 LENGTHS = (1024, 2048, 4096, 8192)
-#: Fixed cost of a sequence, in tokens; makes one long sequence cheaper than many short ones.
+#: Fixed cost of a sequence, in tokens; speaks against many short ones.
 SEQUENCE_COST = 64
+#: Length at which attention, whose cost grows with the square, costs as much as all else; speaks against long ones.
+ATTENTION_LENGTH = 32_768
 PACKED = "bin_id long, capacity int, position int, doc_id long, start long, length int"
 
 
+def sequence_cost(length: int) -> float:
+    return SEQUENCE_COST + length + length * length / ATTENTION_LENGTH
+
+
+def filled(rising: list[int], left: int, room: int) -> int:
+    """Tokens that the ``left`` smallest pieces can put into ``room``, each time the largest that fits."""
+    total = 0
+    while room and (left := bisect_right(rising, room, 0, left)):
+        left -= 1
+        total += rising[left]
+        room -= rising[left]
+    return total
+
+
 def pack(pieces: Iterable[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int]]:
     """Bin of each piece and capacity of each bin, pieces given by falling length.
 
-    A piece goes to the open bin it fills best. If it fits none, the length with the least
-    cost per token that the remaining pieces can fill is opened. At the end each bin
-    shrinks to the smallest length that holds its contents.
+    A piece goes to the open bin it fills best. If it fits none, each permitted length is
+    tried with the pieces that are left, and the one with the least cost per token in it is
+    opened. At the end each bin shrinks to the smallest length that holds its contents.
     """
-    pieces, placed, used, size_of = list(pieces), [], [], []
-    left, free, bins = sum(pieces), 0, {}  # free: bit r is set while some bin has r tokens free
-    for n in pieces:
+    pieces, placed, used = list(pieces), [], []
+    rising = pieces[::-1]
+    free, bins = 0, {}  # free: bit r is set while some bin has r tokens free
+    for at, n in enumerate(pieces, 1):
         if fit := free >> n:
             room = n + (fit & -fit).bit_length() - 1
             b = bins[room].pop()
             if not bins[room]:
                 free ^= 1 << room
         else:
-            room = min((c for c in lengths if c >= n), key=lambda c: (c + SEQUENCE_COST) / min(c, left))
+            left = len(pieces) - at
+            room = min((c for c in lengths if c >= n), key=lambda c: sequence_cost(c) / (n + filled(rising, left, c - n)))
             b = len(used)
             used.append(0)
-            size_of.append(room)
         placed.append(b)
         used[b] += n
-        left -= n
         if rest := room - n:
             bins.setdefault(rest, []).append(b)
             free |= 1 << rest

@@ -74,10 +74,10 @@ def fit(names: list[str], texts: list[Example], rounds: int = 400, fairness: flo
     return {f: float(x) for f, x in zip(names, w) if abs(x) > 1e-3}, float(bias)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: int) -> tuple[list[str], list[Example]]:
-    """The ``vocabulary`` words and beginnings that tell labels apart best, and their places in at most ``sample`` labelled documents.
+def training_rows(docs: DataFrame, labels: DataFrame, sample: int, errors: float) -> tuple[list[str], list[Example]]:
+    """The words and beginnings that tell labels apart, and their places in at most ``sample`` labelled documents.
 
-    A fifth of the documents, by the checksum of doc_id, is held out.
+    They are those whose shares of toxic and of other documents differ by at least ``errors`` standard errors. A fifth of the documents, by the checksum of doc_id, is held out.
     """
     apart = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) != 0
     known = labels.where(F.col("toxic").isin(0, 1) & apart).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -98,8 +98,11 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: i
     )
     n = {r.toxic: r.n for r in read_rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     counts = read_rows.select("toxic", F.explode("own").alias("f")).groupBy("f").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
-    gap = F.abs(F.col("bad") / max(n.get(1, 0), 1) - (F.col("all") - F.col("bad")) / max(n.get(0, 0), 1))
-    names = sorted(r.f for r in counts.where("all > 1").orderBy(gap.desc(), "f").limit(vocabulary).collect())
+    toxic, other = max(n.get(1, 0), 1), max(n.get(0, 0), 1)
+    gap = F.abs(F.col("bad") / toxic - (F.col("all") - F.col("bad")) / other)
+    share = F.col("all") / (toxic + other)
+    telling = (gap > 0) & (gap >= errors * F.sqrt(share * (1 - share) * (1 / toxic + 1 / other)))
+    names = sorted(r.f for r in counts.where((F.col("all") > 1) & telling).collect())
     place = {f: i for i, f in enumerate(names)}
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,9 +118,9 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: int, vocabulary: i
     return names, [(np.frombuffer(own, np.int32), np.frombuffer(swapped, np.int32), toxic) for own, swapped, toxic in rows]
 
 
-def classifier(docs: DataFrame, labels: DataFrame, sample: int = 12_000, vocabulary: int = 1_000) -> Callable[[Iterable[str | None]], np.ndarray]:
-    """A function that scores texts, learned from the labelled documents."""
-    names, rows = training_rows(docs, labels, sample, vocabulary)
+def classifier(docs: DataFrame, labels: DataFrame, sample: int = 12_000, errors: float = 2.0) -> Callable[[Iterable[str | None]], np.ndarray]:
+    """A function that scores texts, learned from the labelled documents; ``sample`` and ``errors`` as in ``training_rows``."""
+    names, rows = training_rows(docs, labels, sample, errors)
     weights, bias = fit(names, rows) if rows else ({}, -1e3)
     known = set(weights)
 

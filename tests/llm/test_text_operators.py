@@ -156,6 +156,37 @@ def test_mix_meets_targets(docs, data):
     assert all(abs(totals[s] - targets[s]) <= largest[s] for s in sizes)
 
 
+def test_no_bin_of_the_mix_is_crowded(spark):
+    """Keys drawn at rates of 0.5 to 2, in one large and one small source."""
+    rate = F.lit(0.5) + F.pmod("id", F.lit(4)) / 2
+    source = F.when(F.col("id") % 50 == 0, "small")
+    keys = spark.range(300_000).select(source.alias("source"), (-F.log(F.rand(3)) / rate).alias("key"))
+    bins = mixing.binned(keys, 2_000).groupBy("source", "bin").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("source", "bin").collect()
+    assert sum(b.n for b in bins) == 300_000 and len(bins) <= 151 and max(b.n for b in bins) < 2_500
+    assert all(a.high < b.low for a, b in zip(bins, bins[1:]) if a.source == b.source)
+
+
+def test_packing_opens_the_length_that_costs_least():
+    lengths = packing.pack([1000, 1000, 20], (1024, 2048))[1]
+    assert lengths == [1024, 1024]
+    assert packing.pack([1100, 900, 40], (1024, 2048))[1] == [2048]
+    assert packing.pack([1100, 300], (1024, 2048, 4096))[1] == [2048]
+    draw = random.Random(4)
+    pieces = sorted((min(8192, int(draw.expovariate(1 / 900)) + 1) for _ in range(3000)), reverse=True)
+    cost = lambda allowed: sum(map(packing.sequence_cost, packing.pack(pieces, allowed)[1]))
+    mixed = packing.pack(pieces)[1]
+    assert set(mixed) == set(packing.LENGTHS) and sum(pieces) > 0.99 * sum(mixed)
+    assert cost(packing.LENGTHS) < 0.95 * cost((8192,))
+
+
+def test_runs_merge_to_the_smallest_identifier(spark):
+    """Runs of digests made up for the test; two texts with one digest but different proofs stay apart."""
+    runs = [("a", 1, 0, 7, 2), ("a", 1, 0, 3, 5), ("a", 2, 0, 1, 1), ("b", 1, 0, None, 1), ("b", 1, 0, 9, 1), ("a", 1, 1, 2, 1)]
+    frame = spark.createDataFrame(runs, "text_sha256 string, proof long, run long, keep_id long, group_size long")
+    got = {tuple(r) for r in exact_dedup.merge_runs(frame).collect()}
+    assert got == {("a", 1, 0, 3, 7), ("a", 2, 0, 1, 1), ("b", 1, 0, 9, 2), ("a", 1, 1, 2, 1)}
+
+
 def test_packing_covers_every_word_once(docs, data):
     pieces = packing.pack_documents(docs).collect()
     covered, bins = defaultdict(list), defaultdict(list)
