@@ -10,6 +10,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsekit.llm.simhash import LOWER, components
 from pulsekit.llm.tables import full_text, stored
@@ -18,6 +19,8 @@ from pulsekit.llm.tables import full_text, stored
 CROWD = 4096
 #: Shingles whose frequency is known to every task, at most.
 COMMON = 1 << 19
+#: Bits of a set's sketch.
+SKETCH = 2048
 
 
 def shingles(text: str | None, width: int = 3) -> np.ndarray:
@@ -40,32 +43,44 @@ def key_of(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "big", signed=True)
 
 
+def sketch_of(grams: np.ndarray) -> bytes:
+    """Whether an odd number of the hashes falls on each of ``SKETCH`` places. A shingle that only one of two sets has changes one bit at most."""
+    return np.packbits(np.bincount(grams & (SKETCH - 1), minlength=SKETCH) & 1).tobytes()
+
+
+@F.pandas_udf(T.IntegerType())
+def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
+    x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b))
+    return pd.Series(np.bitwise_count(x ^ y).sum(1, dtype=np.int32))
+
+
 def survey(docs: DataFrame, width: int, chunk: int = 4_000_000) -> DataFrame:
-    """One row per document with its set's size and digest, and rows of shingles that repeat within a task's chunk."""
+    """One row per document with its set's size, digest and sketch, and rows of shingles that repeat within a task's chunk."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
 
         def repeats() -> pd.DataFrame:
             gram, times = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pd.DataFrame({"gram": gram[times > 1], "times": times[times > 1]}).assign(doc_id=None, digest=None, key=None, n=None)
+            return pd.DataFrame({"gram": gram[times > 1], "times": times[times > 1]}).assign(doc_id=None, digest=None, key=None, n=None, sketch=None)
 
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 grams = shingles(text, width)
                 digest = digest_of(grams)
-                rows.append((digest, key_of(digest), len(grams)))
+                rows.append((digest, key_of(digest), len(grams), sketch_of(grams)))
                 held.append(grams)
                 size += len(grams)
                 if size > chunk:
                     yield repeats()
                     held, size = [], 0
-            yield pd.DataFrame(rows, columns=["digest", "key", "n"]).assign(doc_id=batch["doc_id"].to_numpy(), gram=None, times=None)
+            yield pd.DataFrame(rows, columns=["digest", "key", "n", "sketch"]).assign(doc_id=batch["doc_id"].to_numpy(), gram=None, times=None)
         if held:
             yield repeats()
 
-    return stored(docs.select("doc_id", "text").mapInPandas(run, "doc_id long, digest binary, key long, n long, gram long, times long"), "shingle-survey")
+    columns = "doc_id long, digest binary, key long, n long, sketch binary, gram long, times long"
+    return stored(docs.select("doc_id", "text").mapInPandas(run, columns), "shingle-survey")
 
 
 def common_shingles(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -110,18 +125,25 @@ def leading_columns(docs: DataFrame, width: int, percent: int, common: tuple[np.
     return docs.select("text").mapInPandas(run, "gram long, key long, n int, place int")
 
 
-def clusters(columns: DataFrame, percent: int) -> DataFrame:
+def clusters(columns: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Groups of sets outside which no set has a link: (key, cluster).
 
-    Within a shingle's group, sets whose size and shingles still to come allow a link are joined.
+    Within a shingle's group, sets whose size, shingles still to come and ``sketches`` (key, sketch)
+    allow a link are joined. Linked sets never differ in more bits than shingles, while sets that
+    merely share a passage do, so these don't chain unrelated texts into one large cluster.
     In groups of more than ``CROWD`` sets each is joined with the next larger one, if that is not
     too large, which can only make clusters larger than needed.
     """
     group = Window.partitionBy("gram")
     met = columns.repartition("gram").dropDuplicates(["gram", "key"]).withColumn("members", F.count("*").over(group)).where("members > 1")
+    met = stored(met, "shared-shingles")
     few, other = met.where(F.col("members") <= CROWD), met.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "place")))
     enough = F.least(F.expr("n - place"), F.expr("other_n - other_place")) * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
-    pairs = few.join(other, "gram").where((F.col("key") < F.col("other_key")) & enough).select("key", "other_key")
+    met_pairs = few.join(other, "gram").where((F.col("key") < F.col("other_key")) & enough)
+    met_pairs = met_pairs.select("key", "other_key", (F.col("n") + F.col("other_n")).alias("sizes")).distinct()
+    sketched = met_pairs.join(sketches, "key").join(sketches.toDF("other_key", "other_sketch"), "other_key")
+    close = differing_bits("sketch", "other_sketch") * (100 + percent) <= (100 - percent) * F.col("sizes")
+    pairs = sketched.where(close).select("key", "other_key")
     following = F.lead(F.struct("key", "n")).over(group.orderBy("n", "key"))
     chain = met.where(F.col("members") > CROWD).withColumn("next", following).where(100 * F.col("n") >= percent * F.col("next.n")).select("key", "next.key")
     links = pairs.union(chain).toDF("a", "b").distinct()
@@ -211,14 +233,14 @@ def overlap_groups(docs: DataFrame, width: int = 3, percent: int = 90, bin_size:
     words, null ones included, are alone. Equal sets are joined as one before any comparison.
 
     The product of documents and shingles is taken in two blocks of columns. The rarest columns of
-    each set show which sets may link, by their sizes and the shingles still to come; only within
-    clusters of these are all columns multiplied. Repeated rows get equal results; other columns are ignored.
+    each set show which sets may link, by their sizes, the shingles still to come and short sketches of
+    the sets; only within clusters of these are all columns multiplied. Repeated rows get equal results; other columns are ignored.
     """
     seen = survey(docs, width)
     known = seen.where("digest is not null")
-    classes = stored(known.groupBy("digest", "key", "n").agg(F.min("doc_id").alias("first")), "shingle-sets")
-    near = clusters(leading_columns(docs, width, percent, common_shingles(seen)), percent)
-    members = stored(classes.join(near, "key"), "overlap-members")
+    classes = stored(known.groupBy("digest", "key", "n").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch")), "shingle-sets")
+    near = clusters(leading_columns(docs, width, percent, common_shingles(seen)), classes.select("key", "sketch"), percent)
+    members = stored(classes.drop("sketch").join(near, "key"), "overlap-members")
     roots = components(links_of(docs, members, width, percent, bin_size))
     grouped = classes.join(roots, classes["digest"] == roots["node"], "left").select("digest", "first", F.coalesce("root", "digest").alias("root"))
     named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -64,3 +64,20 @@ def test_repeated_ids_and_no_rows(spark):
     got = overlap_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got)) == [(5, 38, 5), (7, 1, 7), (7, 39, 5), (7, 39, 5), (9, 0, 9)]
     assert overlap_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_shared_passages_do_not_chain_texts(spark, monkeypatch):
+    """Each text shares a passage with the next one; only the two near copies are left to compare in full."""
+    passage = lambda i: [f"p{i}w{j}" for j in range(6)]
+    texts = [" ".join(passage(i) + [f"t{i}w{j}" for j in range(90)] + passage(i + 1)) for i in range(40)]
+    rows = [(i, t, None, "", "") for i, t in enumerate([*texts, texts[7] + " end"])]
+    compared, whole = [], overlap.links_of
+
+    def links_of(docs, members, *args):
+        compared.extend(r.first for r in members.collect())
+        return whole(docs, members, *args)
+
+    monkeypatch.setattr(overlap, "links_of", links_of)
+    got = overlap_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(compared) == [7, 40]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain(rows)
