@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.time import epoch_micros, event_date, ntz_literal
+from pulsekit.operators.dealing import dealt, parts_for
 
 ATTRIBUTES = ["os", "gender", "age"]
 DIMENSIONS = ["gender", "os", "age"]
@@ -83,14 +84,15 @@ def reported_attribute_tuples(feed: DataFrame, messages: DataFrame) -> DataFrame
     return feed.select("user_id", *ATTRIBUTES).unionByName(messages.select("user_id", *ATTRIBUTES)).distinct()
 
 
-def sender_day_facts(messages: DataFrame, tuples: DataFrame | None = None) -> DataFrame:
+def sender_day_facts(messages: DataFrame, tuples: DataFrame | None = None, parts: int = 0) -> DataFrame:
     """Message facts of each sender-day, repeated for each of the sender's attribute tuples.
 
     ``messages`` may be limited to the days being reported; ``tuples`` must
-    cover all message history (by default derived from ``messages``).
+    cover all message history (by default derived from ``messages``). The join
+    is done in ``parts`` parts, or as Spark plans it for 0.
     """
     tuples = sender_attribute_tuples(messages) if tuples is None else tuples
-    return message_day_facts(messages).join(tuples, "user_id")
+    return dealt(message_day_facts(messages), parts, "user_id").join(dealt(tuples, parts, "user_id"), "user_id")
 
 
 def message_day_facts(messages: DataFrame, senders_only: bool = True) -> DataFrame:
@@ -121,7 +123,7 @@ def message_day_facts(messages: DataFrame, senders_only: bool = True) -> DataFra
     return facts.where(F.col("messages_sent").isNotNull()) if senders_only else facts
 
 
-def merge_user_day(feed_facts: DataFrame, message_facts: DataFrame) -> DataFrame:
+def merge_user_day(feed_facts: DataFrame, message_facts: DataFrame, parts: int = 0) -> DataFrame:
     """Outer merge of feed and message facts on user, attributes and day.
 
     Written as a union followed by one aggregation: grouping treats NULL
@@ -136,8 +138,7 @@ def merge_user_day(feed_facts: DataFrame, message_facts: DataFrame) -> DataFrame
         )
 
     return (
-        padded(feed_facts)
-        .unionByName(padded(message_facts))
+        dealt(padded(feed_facts).unionByName(padded(message_facts)), parts, *keys)
         .groupBy(*keys)
         .agg(*[F.sum(m).alias(m) for m in USER_DAY_MEASURES])
     )
@@ -150,7 +151,8 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, tuples: DataFrame |
     (the senders' attribute tuples over all history) defaults to the tuples of
     ``messages``, which is right only when ``messages`` is the whole log.
     """
-    return merge_user_day(user_day_feed_activity(feed), sender_day_facts(messages, tuples))
+    parts = parts_for(feed, messages)
+    return merge_user_day(user_day_feed_activity(feed), sender_day_facts(messages, tuples, parts), parts)
 
 
 def slice_by_dimensions(user_day: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
