@@ -26,3 +26,7 @@ def check_parts(monkeypatch, capsys, query):
 
 def test_user_days(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: activity.user_day_activity(*logs))
+
+
+def test_slices_of_all_days(monkeypatch, capsys, logs):
+    check_parts(monkeypatch, capsys, lambda: activity.slice_by_dimensions(activity.user_day_activity(*logs)))
