@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsekit.operators import activity, dealing
+from pulsekit.operators import activity, dealing, insights
 
 
 @pytest.fixture()
@@ -30,3 +30,13 @@ def test_user_days(monkeypatch, capsys, logs):
 
 def test_slices_of_all_days(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: activity.slice_by_dimensions(activity.user_day_activity(*logs)))
+
+
+def test_audit_of_slices(monkeypatch, capsys, logs):
+    stored = activity.slice_by_dimensions(activity.user_day_activity(logs[0].limit(0), logs[1]))
+
+    def audit():
+        right = activity.slice_by_dimensions(activity.user_day_activity(*logs))
+        return insights.audit_slices(stored, right, activity.SLICE_MEASURES)
+
+    check_parts(monkeypatch, capsys, audit)
