@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.time import bucket_start, epoch_micros
 from pulsekit.operators.activity import action_counts
+from pulsekit.operators.dealing import dealt, parts_for
 
 
 def active_days(events: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def alert_breakdown(feed: DataFrame, judged: DataFrame) -> DataFrame:
     sides = alerts.select("metric", "ts", F.explode(F.array("ts", "before")).alias("bucket"))
     events = feed.where(F.col("time").isNotNull()).withColumn("bucket", bucket_start("time"))
     attributes = ("gender", "os", "age", "source")
-    users = events.join(sides.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket", "user_id", *attributes).agg(*action_counts())
+    compared = events.join(sides.select("bucket").distinct(), "bucket", "left_semi")
+    users = dealt(compared, parts_for(feed), "bucket", "user_id").groupBy("bucket", "user_id", *attributes).agg(*action_counts())
     values = F.explode(F.array(*[F.struct(F.lit(a).alias("dimension"), F.col(a).cast("string").alias("dimension_value")) for a in attributes]))
     keys = ["bucket", "dimension", "dimension_value"]
     parts = (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsekit.operators import activity, dealing, insights
+from pulsekit.operators import activity, dealing, engagement, insights
 
 
 @pytest.fixture()
@@ -40,3 +40,9 @@ def test_audit_of_slices(monkeypatch, capsys, logs):
         return insights.audit_slices(stored, right, activity.SLICE_MEASURES)
 
     check_parts(monkeypatch, capsys, audit)
+
+
+def test_alert_breakdown(monkeypatch, capsys, spark, logs):
+    rows = "metric, CAST(ts AS timestamp_ntz) AS ts, is_alert FROM VALUES ('users_feed', '2025-04-01 00:15:00', 0), ('users_feed', '2025-04-01 00:30:00', 1) AS v(metric, ts, is_alert)"
+    judged = spark.sql(f"SELECT {rows}")
+    check_parts(monkeypatch, capsys, lambda: engagement.alert_breakdown(logs[0], judged))
