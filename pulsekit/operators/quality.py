@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekit.operators.dealing import dealt, parts_for
+
 STANDARD_OS = ("Android", "iOS")
 
 
@@ -15,9 +17,10 @@ def _checks_table(df: DataFrame, table: str, checks: dict) -> DataFrame:
     distinct count runs over a struct of all columns, so NULLs compare equal.
     """
     aggs = [F.count_if(cond).alias(name) for name, cond in checks.items()]
-    aggs.append((F.count(F.lit(1)) - F.count_distinct(F.struct(*df.columns))).alias("repeated_row"))
+    aggs.append((F.count(F.lit(1)) - F.count_distinct("_row")).alias("repeated_row"))
     names = list(checks) + ["repeated_row"]
-    row = df.agg(*aggs).select(*[F.col(n).cast("long").alias(n) for n in names])
+    rows = dealt(df.select(F.struct(*df.columns).alias("_row")), parts_for(df), "_row").select("_row", "_row.*")
+    row = rows.agg(*aggs).select(*[F.col(n).cast("long").alias(n) for n in names])
     return row.unpivot([], names, "check_name", "row_count").select(
         F.lit(table).alias("table_name"), "check_name", "row_count"
     )

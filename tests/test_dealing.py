@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsekit.operators import activity, dealing, engagement, insights
+from pulsekit.operators import activity, dealing, engagement, insights, quality
 
 
 @pytest.fixture()
@@ -46,3 +46,7 @@ def test_alert_breakdown(monkeypatch, capsys, spark, logs):
     rows = "metric, CAST(ts AS timestamp_ntz) AS ts, is_alert FROM VALUES ('users_feed', '2025-04-01 00:15:00', 0), ('users_feed', '2025-04-01 00:30:00', 1) AS v(metric, ts, is_alert)"
     judged = spark.sql(f"SELECT {rows}")
     check_parts(monkeypatch, capsys, lambda: engagement.alert_breakdown(logs[0], judged))
+
+
+def test_defects(monkeypatch, capsys, logs):
+    check_parts(monkeypatch, capsys, lambda: quality.feed_quality(logs[0].union(logs[0].limit(5))))
