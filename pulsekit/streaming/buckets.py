@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.numeric import ctr
 from pulsekit.functions.time import BUCKET_MINUTES, bucket_start, time_label
+from pulsekit.operators.dealing import dealt, dealt_in_order, parts_for
 from pulsekit.sources import lake, tables
 from pulsekit.streaming.sinks import run_to_end
 
@@ -40,7 +41,8 @@ class Counters:
     def per_user(self, events: DataFrame) -> DataFrame:
         """One row per (key, user) with the user's counts."""
         counts = [F.count_if(condition).alias(name) for name, condition in self.sums.items()]
-        return events.where(F.col("time").isNotNull()).groupBy(self.of_time.alias(self.key), "user_id").agg(*counts)
+        keyed = events.where(F.col("time").isNotNull()).withColumn(self.key, self.of_time)
+        return dealt_in_order(keyed, parts_for(events), self.key, "user_id").groupBy(self.key, "user_id").agg(*counts)
 
     def totals(self, per_user: DataFrame) -> DataFrame:
         """The table's rows from those of its users in all micro-batches."""
@@ -86,7 +88,8 @@ def merge_batch(spark: SparkSession, events: DataFrame, epoch: int, target: str,
     tables.write_partitions(rows, f"{target}/users", [DAY, BATCH])
     stored = user_rows(spark, target, rows.schema)
     touched = stored.where(F.col(BATCH) == epoch).select(DAY).distinct()
-    totals = counters.totals(stored.join(touched, DAY, "left_semi"))
+    recount = stored.join(F.broadcast(touched), DAY, "left_semi")  # a row for each day at most
+    totals = counters.totals(dealt(recount, parts_for(recount), counters.key, "user_id"))
     tables.write_partitions(totals.withColumn(DAY, F.to_date(counters.key)), f"{target}/table", [DAY])
 
 

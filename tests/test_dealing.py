@@ -3,6 +3,7 @@
 import pytest
 
 from pulsekit.operators import activity, dealing, engagement, insights, quality
+from pulsekit.streaming import buckets
 
 
 @pytest.fixture()
@@ -50,3 +51,8 @@ def test_alert_breakdown(monkeypatch, capsys, spark, logs):
 
 def test_defects(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: quality.feed_quality(logs[0].union(logs[0].limit(5))))
+
+
+def test_bucket_counts_per_user(monkeypatch, capsys, logs):
+    counters = buckets.feed_counters("ts", buckets.bucket_time(), "users_feed")
+    check_parts(monkeypatch, capsys, lambda: counters.per_user(logs[0]))
