@@ -56,3 +56,7 @@ def test_defects(monkeypatch, capsys, logs):
 def test_bucket_counts_per_user(monkeypatch, capsys, logs):
     counters = buckets.feed_counters("ts", buckets.bucket_time(), "users_feed")
     check_parts(monkeypatch, capsys, lambda: counters.per_user(logs[0]))
+
+
+def test_app_counts_per_user(monkeypatch, capsys, logs):
+    check_parts(monkeypatch, capsys, lambda: buckets.app_counters().per_user(buckets.app_events(*logs)))
