@@ -50,6 +50,12 @@ def user_day_feed_activity(feed: DataFrame) -> DataFrame:
     return timed(feed).groupBy("user_id", *ATTRIBUTES, "event_date").agg(*action_counts())
 
 
+def feed_events(feed: DataFrame) -> DataFrame:
+    """Each feed row under the keys of ``user_day_feed_activity``, with its own views and likes: 1 or 0."""
+    of = lambda action: F.when(F.col("action") == action, 1).otherwise(0)
+    return timed(feed).select("user_id", *ATTRIBUTES, "event_date", of("view").alias("views"), of("like").alias("likes"))
+
+
 def user_day_messages_sent(messages: DataFrame) -> DataFrame:
     """Messages sent and distinct non-null recipients per sender and day."""
     return (
@@ -74,9 +80,9 @@ def user_day_messages_received(messages: DataFrame) -> DataFrame:
     )
 
 
-def sender_attribute_tuples(messages: DataFrame) -> DataFrame:
+def sender_attribute_tuples(messages: DataFrame, parts: int = 0) -> DataFrame:
     """Every distinct ``(user_id, os, gender, age)`` a sender reported, whatever the time."""
-    return messages.select("user_id", *ATTRIBUTES).distinct()
+    return dealt(messages.select("user_id", *ATTRIBUTES), parts, "user_id").distinct()
 
 
 def reported_attribute_tuples(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -88,14 +94,14 @@ def sender_day_facts(messages: DataFrame, tuples: DataFrame | None = None, parts
     """Message facts of each sender-day, repeated for each of the sender's attribute tuples.
 
     ``messages`` may be limited to the days being reported; ``tuples`` must
-    cover all message history (by default derived from ``messages``). The join
-    is done in ``parts`` parts, or as Spark plans it for 0.
+    cover all message history (by default derived from ``messages``). Counts and
+    join are done in ``parts`` parts, or as Spark plans them for 0.
     """
-    tuples = sender_attribute_tuples(messages) if tuples is None else tuples
-    return dealt(message_day_facts(messages), parts, "user_id").join(dealt(tuples, parts, "user_id"), "user_id")
+    tuples = sender_attribute_tuples(messages, parts) if tuples is None else dealt(tuples, parts, "user_id")
+    return dealt(message_day_facts(messages, parts=parts), parts, "user_id").join(tuples, "user_id")
 
 
-def message_day_facts(messages: DataFrame, senders_only: bool = True) -> DataFrame:
+def message_day_facts(messages: DataFrame, senders_only: bool = True, parts: int = 0) -> DataFrame:
     """Sent and received counts of every sender-day, from one pass over the messages.
 
     Each message is counted twice, once as its sender's (partner: the
@@ -105,14 +111,16 @@ def message_day_facts(messages: DataFrame, senders_only: bool = True) -> DataFra
     the days the user sent on, received counts defaulting to 0.  This replaces
     two scans, two aggregations and their join with one scan and one chain.
     With ``senders_only=False`` days a user only received on are kept too,
-    with NULL sent counts.
+    with NULL sent counts. Both groupings are done in ``parts`` parts, or as
+    Spark plans them for 0.
     """
     sides = F.array(
         F.struct(F.col("user_id").alias("uid"), F.lit(True).alias("sent"), F.col("receiver_id").alias("partner")),
         F.struct(F.col("receiver_id").alias("uid"), F.lit(False).alias("sent"), F.col("user_id").alias("partner")),
     )
     roles = timed(messages).select("event_date", F.inline(sides)).where(F.col("uid").isNotNull())
-    pairs = roles.groupBy("uid", "event_date", "sent", "partner").agg(F.count(F.lit(1)).alias("n"))
+    pair = ["uid", "event_date", "sent", "partner"]
+    pairs = dealt(dealt(roles, parts, *pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("n")), parts, "uid", "event_date")
     sent, has_partner = F.col("sent"), F.col("partner").isNotNull()
     facts = pairs.groupBy(F.col("uid").alias("user_id"), "event_date").agg(
         F.sum(F.when(sent, F.col("n"))).alias("messages_sent"),
@@ -128,7 +136,8 @@ def merge_user_day(feed_facts: DataFrame, message_facts: DataFrame, parts: int =
 
     Written as a union followed by one aggregation: grouping treats NULL
     attributes as equal, missing measures become 0, and the merge costs a
-    single shuffle instead of a full outer join's two.
+    single shuffle instead of a full outer join's two. Either side may have
+    several rows for the same keys; they are summed.
     """
     keys = ["user_id", *ATTRIBUTES, "event_date"]
 
@@ -152,7 +161,7 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, tuples: DataFrame |
     ``messages``, which is right only when ``messages`` is the whole log.
     """
     parts = parts_for(feed, messages)
-    return merge_user_day(user_day_feed_activity(feed), sender_day_facts(messages, tuples, parts), parts)
+    return merge_user_day(feed_events(feed), sender_day_facts(messages, tuples, parts), parts)
 
 
 def slice_by_dimensions(user_day: DataFrame, dimensions=DIMENSIONS) -> DataFrame:

@@ -29,6 +29,18 @@ def test_user_days(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: activity.user_day_activity(*logs))
 
 
+def user_shuffles(capsys, frame):
+    """The shuffles by user whose number of parts doesn't follow the table's size."""
+    capsys.readouterr()
+    frame.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "ENSURE_REQUIREMENTS" in line and ("user_id" in line or "uid" in line)]
+
+
+def test_every_step_of_user_days_is_dealt(monkeypatch, capsys, logs):
+    monkeypatch.setattr(dealing, "ROWS", 20)
+    assert user_shuffles(capsys, activity.slice_by_dimensions(activity.user_day_activity(*logs))) == []
+
+
 def test_slices_of_all_days(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: activity.slice_by_dimensions(activity.user_day_activity(*logs)))
 
