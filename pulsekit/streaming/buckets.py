@@ -45,9 +45,14 @@ class Counters:
         return dealt_in_order(keyed, parts_for(events), self.key, "user_id").groupBy(self.key, "user_id").agg(*counts)
 
     def totals(self, per_user: DataFrame) -> DataFrame:
-        """The table's rows from those of its users in all micro-batches."""
-        users = [F.count_distinct(F.when(F.col(rows) > 0, F.col("user_id"))).alias(name) for name, rows in self.users.items()]
-        return per_user.groupBy(self.key).agg(*users, *(F.sum(name).alias(name) for name in self.sums))
+        """The table's rows from those of its users in all micro-batches.
+
+        A user's rows are added up first, so that each user is one row to count. This keeps the
+        parts in which ``per_user`` lies, if these hold the users of a key together.
+        """
+        sums = [F.sum(name).alias(name) for name in self.sums]
+        users = [F.count_if(F.col("user_id").isNotNull() & (F.col(rows) > 0)).alias(name) for name, rows in self.users.items()]
+        return per_user.groupBy(self.key, "user_id").agg(*sums).groupBy(self.key).agg(*users, *sums)
 
 
 def feed_counters(key: str, of_time: Column, users: str) -> Counters:
@@ -89,7 +94,7 @@ def merge_batch(spark: SparkSession, events: DataFrame, epoch: int, target: str,
     stored = user_rows(spark, target, rows.schema)
     touched = stored.where(F.col(BATCH) == epoch).select(DAY).distinct()
     recount = stored.join(F.broadcast(touched), DAY, "left_semi")  # a row for each day at most
-    totals = counters.totals(dealt(recount, parts_for(recount), counters.key, "user_id"))
+    totals = counters.totals(dealt(recount.select(counters.key, "user_id", *counters.sums), parts_for(recount), counters.key, "user_id"))
     tables.write_partitions(totals.withColumn(DAY, F.to_date(counters.key)), f"{target}/table", [DAY])
 
 

@@ -1,6 +1,7 @@
 """Large tables are dealt into parts of a bounded size, with the same results. All rows are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsekit.operators import activity, dealing, engagement, insights, quality
 from pulsekit.streaming import buckets
@@ -41,6 +42,17 @@ def test_every_step_of_user_days_is_dealt(monkeypatch, capsys, logs):
     assert user_shuffles(capsys, activity.slice_by_dimensions(activity.user_day_activity(*logs))) == []
 
 
+def test_totals_of_buckets_keep_the_parts_of_their_users(monkeypatch, capsys, logs):
+    counters = buckets.app_counters()
+    twice = counters.per_user(buckets.app_events(*logs))
+    twice = twice.union(twice)  # as if from two micro-batches
+    check_parts(monkeypatch, capsys, lambda: counters.totals(dealing.dealt(twice, dealing.parts_for(twice), "ts", "user_id")))
+    spread = dealing.dealt(twice.localCheckpoint(), 40, "ts", "user_id")
+    assert user_shuffles(capsys, counters.totals(spread)) == []
+    users = {r.ts: r.n for r in spread.where("_rows > 0").groupBy("ts").agg(F.count_distinct("user_id").alias("n")).collect()}
+    assert {r.ts: r.users_feed for r in counters.totals(spread).collect() if r.users_feed} == users
+
+
 def test_slices_of_all_days(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: activity.slice_by_dimensions(activity.user_day_activity(*logs)))
 
