@@ -17,8 +17,10 @@ from pulsekit.llm.tables import full_text, slices, stored
 #: A-Z to lower case, ends of pieces to full stops.
 PIECES = bytes(c + 32 if 65 <= c <= 90 else 46 if c in b".,;:!?\x0a\x0b\x0c\x0d" else c for c in range(256))
 LONGEST = 5
-#: Candidates are marked in this many bits; two that share a bit are both counted, so no result depends on it.
-BITS = 1 << 26
+#: Places are first counted in this many slots; phrases that share a slot are all counted again, so no result depends on it.
+SLOTS = 1 << 26
+#: Slots in one row.
+CHUNK = 1 << 14
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,6 +73,18 @@ class Shard:
         self.parts.append(row[(row > 0) | (np.roll(row, 1) > 0)])  # one break in a row is enough
         self.size += sum(map(len, encoded))
 
+    def places(self) -> Iterator[np.ndarray]:
+        """For each length, the hashes of the phrases at all their places."""
+        words = np.concatenate(self.parts)
+        hashes = np.array([hash_of(*name) for name in self.names], np.uint64)
+        at = np.flatnonzero(words)
+        mixed = np.zeros(len(at), np.uint64)
+        for step in range(LONGEST):
+            whole = words[at + step] > 0
+            at = at[whole]
+            mixed = (mixed[whole] ^ hashes[words[at + step]]) * MIX
+            yield mixed
+
     def phrases(self, keep: Test) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: where kept phrases first stand, how often they stand in the shard, and their hashes.
 
@@ -116,40 +130,60 @@ def shards(batches: Iterator[pa.RecordBatch], size: int, keep: Test | None = Non
         yield shard
 
 
+def counted_slots(texts: DataFrame, support: int, shard_bytes: int) -> DataFrame:
+    """The places of all phrases by slot (chunk, seen), from each task; more than ``support`` places in a slot count as ``support``."""
+    kind = np.min_scalar_type(support)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, kind)
+        for shard in shards(batches, shard_bytes):
+            for hashes in shard.places():
+                slot, counts = np.unique((hashes % np.uint64(SLOTS)).astype(np.uint32), return_counts=True)
+                seen[slot] = np.minimum(seen[slot] + counts, support)
+        for chunk, part in enumerate(seen.reshape(-1, CHUNK)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "seen": [part.tobytes()]})
+
+    return texts.mapInArrow(tally, "chunk long, seen binary")
+
+
+def full_slots(counted: DataFrame, support: int) -> np.ndarray:
+    """One bit for each slot: whether it has ``support`` places in all tasks together."""
+    kind = np.min_scalar_type(support)
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(CHUNK, np.int64)
+        for seen in frame["seen"]:
+            total += np.frombuffer(seen, kind)
+        return pd.DataFrame({"chunk": frame["chunk"][:1], "bits": [np.packbits(total >= support, bitorder="little").tobytes()]})
+
+    found = counted.groupBy("chunk").applyInPandas(add, "chunk long, bits binary").toArrow()
+    bits = np.zeros((SLOTS // CHUNK, CHUNK // 8), np.uint8)
+    for chunk, row in zip(found["chunk"].to_pylist(), found["bits"].to_pylist()):
+        bits[chunk] = np.frombuffer(row, np.uint8)
+    return bits.reshape(-1)
+
+
 def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 14_000_000) -> DataFrame:
     """Exact counts (lang, length, phrase, f) of all phrases of up to five words with ``support`` places in a language.
 
-    Length 0 holds the number of all words. The texts are mined in shards. A phrase with enough
-    places in all has its share of them in at least one of the shards, so each shard reports what is
-    frequent by that lowered support. A shard that does not report a phrase has fewer places of it,
-    so the reports also tell which phrases can't have enough in all; the others are counted everywhere.
-    The more shards, the lower their support: from ``support`` shards on they report every phrase,
-    which stays right but costs more; raise ``support`` with the size of the corpus.
+    Length 0 holds the number of all words. The texts are read twice, in shards. First each task adds
+    the places of all its phrases to a fixed number of slots, chosen by hash, so what it reports does
+    not grow with its texts. A phrase whose slot has fewer than ``support`` places in all can't have
+    enough; the second pass counts the others. With some billions of words every slot is full of rare
+    phrases, which stays right but costs more; raise ``support`` with the size of the corpus.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), full_text().alias("text"))
-    full = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
-    tasks = max(support // 8, full // 4, 1)
-    lowered = -(-support // (tasks + full))  # each task has at most one shard that is not full
-    texts = texts.coalesce(tasks)
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_bytes):
-            for _, _, counts, hashes in shard.phrases(lambda counts, _: counts >= lowered):
-                yield pa.RecordBatch.from_pydict({"slot": (hashes % np.uint64(BITS)).astype(np.int64), "more": counts - (lowered - 1)})
-
-    unreported = (lowered - 1) * (tasks + full)
-    slots = texts.mapInArrow(mine, "slot long, more long").groupBy("slot").agg(F.sum("more").alias("more")).where(F.col("more") >= support - unreported)
-    marked = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(BITS >> 6, np.uint64)
-    bits[marked["at"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(12, size // (4 * shard_bytes)))
+    shared = docs.sparkSession.sparkContext.broadcast(full_slots(counted_slots(texts, support, shard_bytes), support))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
 
         def candidate(_, hashes: np.ndarray) -> np.ndarray:
-            slot = hashes % np.uint64(BITS)
-            return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+            slot = hashes % np.uint64(SLOTS)
+            return (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
         for shard in shards(batches, shard_bytes, candidate):
             yield rows(list(shard.total), 0, [""] * len(shard.total), list(shard.total.values()))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from pulsekit.llm import collocations
@@ -41,6 +42,20 @@ def test_phrases_match_plain_counting(spark, support, shard_bytes):
     assert sorted(tuple(r) for r in got.collect()) == plain(rows, support, 40)
 
 
+def test_first_pass_reports_no_more_for_more_phrases(spark):
+    texts = spark.range(3000).selectExpr("'en' AS lang", "concat_ws(' ', transform(sequence(1, 40), i -> hash(id, i))) AS text").coalesce(2)
+    counted = collocations.counted_slots(texts, 100, 10**6)
+    assert 0 < counted.count() <= 2 * collocations.SLOTS // collocations.CHUNK
+    assert not collocations.full_slots(counted, 100).any()
+
+
+def test_slots_add_up_over_tasks(spark):
+    texts = spark.range(0, 90, 1, 3).selectExpr("'en' AS lang", "'one two' AS text")
+    counted = collocations.counted_slots(texts, 80, 10**6)
+    assert np.bitwise_count(collocations.full_slots(counted, 80)).sum() == 3  # one, two, one two
+    assert not collocations.full_slots(counted, 91).any()
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     rows = [("en", 0, "", 10**13), ("en", 1, "a", 10**12), ("en", 1, "b", 3 * 10**12), ("en", 2, "a b", 10**12)]
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: spark.createDataFrame(rows, "lang string, length int, phrase string, f long"))
