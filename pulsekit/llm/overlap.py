@@ -10,17 +10,16 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulsekit.llm.simhash import LOWER, components
 from pulsekit.llm.tables import full_text, stored
 
-#: Largest group of sets with a shingle in which all are compared by size and place; larger groups are joined as a chain.
+#: Largest group in which each set is joined with the next larger one; in larger groups all are joined with the first.
 CROWD = 4096
 #: Shingles whose frequency is known to every task, at most.
 COMMON = 1 << 19
-#: Bits of a set's sketch.
-SKETCH = 2048
+#: Odd factors that mix the place of a part into its hash.
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def shingles(text: str | None, width: int = 3) -> np.ndarray:
@@ -43,43 +42,32 @@ def key_of(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "big", signed=True)
 
 
-def sketch_of(grams: np.ndarray) -> bytes:
-    """Whether an odd number of the hashes falls on each of ``SKETCH`` places. A shingle that only one of two sets has changes one bit at most."""
-    return np.packbits(np.bincount(grams & (SKETCH - 1), minlength=SKETCH) & 1).tobytes()
-
-
-@F.pandas_udf(T.IntegerType())
-def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
-    x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b))
-    return pd.Series(np.bitwise_count(x ^ y).sum(1, dtype=np.int32))
-
-
 def survey(docs: DataFrame, width: int, chunk: int = 4_000_000) -> DataFrame:
-    """One row per document with its set's size, digest and sketch, and rows of shingles that repeat within a task's chunk."""
+    """One row per document with its set's size and digest, and rows of shingles that repeat within a task's chunk."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
 
         def repeats() -> pd.DataFrame:
             gram, times = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pd.DataFrame({"gram": gram[times > 1], "times": times[times > 1]}).assign(doc_id=None, digest=None, key=None, n=None, sketch=None)
+            return pd.DataFrame({"gram": gram[times > 1], "times": times[times > 1]}).assign(doc_id=None, digest=None, key=None, n=None)
 
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 grams = shingles(text, width)
                 digest = digest_of(grams)
-                rows.append((digest, key_of(digest), len(grams), sketch_of(grams)))
+                rows.append((digest, key_of(digest), len(grams)))
                 held.append(grams)
                 size += len(grams)
                 if size > chunk:
                     yield repeats()
                     held, size = [], 0
-            yield pd.DataFrame(rows, columns=["digest", "key", "n", "sketch"]).assign(doc_id=batch["doc_id"].to_numpy(), gram=None, times=None)
+            yield pd.DataFrame(rows, columns=["digest", "key", "n"]).assign(doc_id=batch["doc_id"].to_numpy(), gram=None, times=None)
         if held:
             yield repeats()
 
-    columns = "doc_id long, digest binary, key long, n long, sketch binary, gram long, times long"
+    columns = "doc_id long, digest binary, key long, n long, gram long, times long"
     return stored(docs.select("doc_id", "text").mapInPandas(run, columns), "shingle-survey")
 
 
@@ -99,55 +87,79 @@ def common_shingles(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return gram[order], times[order]
 
 
-def leading_columns(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The rarest shingles of each set, as many as two sets that link must have one of in common: (gram, key, n, place)."""
+def size_classes(percent: int, largest: int) -> np.ndarray:
+    """Smallest size of each class, up to the second above ``largest``; sets that link are in the same class or in neighbouring ones."""
+    least = [0, 1]
+    while least[-2] <= largest:
+        least.append(max(least[-1] + 1, least[-1] * 10_000 // percent**2))
+    return np.array(least)
+
+
+def rare_parts(grams: np.ndarray, often: np.ndarray, differing: int, salt: int) -> np.ndarray:
+    """Hashes of the rarest parts of a set, one of which any set with at most ``differing`` other shingles has too.
+
+    All shingles are dealt by hash into half as many parts again as may differ. A part is as rare as its
+    rarest shingle. Of the parts that two such sets have in common, the rarest is among the ``differing + 1``
+    rarest of both, as fewer than that can stand before it.
+    """
+    count = differing + 1 + max(1, differing // 2)
+    values = grams.view(np.uint64)
+    part = (values % np.uint64(count)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    filled, starts = np.unique(part[order], return_index=True)
+    content, rarity = np.zeros(count, np.uint64), np.full(count, np.iinfo(np.int64).max)
+    content[filled] = np.add.reduceat(values[order], starts)
+    rarity[filled] = np.minimum.reduceat(often[order], starts)
+    first = np.lexsort((content, rarity))[: differing + 1]
+    return ((content[first] ^ (first.astype(np.uint64) * MIX[0] + np.uint64(salt))) * MIX[1]).view(np.int64)
+
+
+def leading_parts(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The rare parts of each set, of which two sets that link have one in common: (part, key, n)."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, times = shared.value
+        least = size_classes(percent, 1 << 20)
         for batch in batches:
             done, out = set(), []
             for text in batch["text"]:
                 grams = shingles(text, width)
                 n = len(grams)
                 key = key_of(digest_of(grams))
-                least = -(-percent * n // 100)
-                if key in done or least == n == 100 * n // percent:  # no other size is close enough
+                if key in done or not n:
                     continue
                 done.add(key)
+                if n >= least[-2]:
+                    least = size_classes(percent, n)
                 at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
                 often = np.where(known[at] == grams, times[at], 0) if len(known) else np.zeros(n, np.int64)
-                first = grams[np.lexsort((grams, often))[: n - least + 1]]
-                out.append((first, np.full(len(first), key), np.full(len(first), n), np.arange(len(first))))
+                own = int(np.searchsorted(least, n, "right"))
+                for upper in (own, own + 1):  # the class of the larger set of a pair
+                    differing = 2 * (int(least[upper]) - 1) * (100 - percent) // (100 + percent)
+                    if differing and 100 * n >= percent * least[upper - 1]:
+                        parts = rare_parts(grams, often, differing, upper)
+                        out.append((parts, np.full(len(parts), key), np.full(len(parts), n)))
             if out:
-                yield pd.DataFrame(dict(zip(("gram", "key", "n", "place"), map(np.concatenate, zip(*out)))))
+                yield pd.DataFrame(dict(zip(("part", "key", "n"), map(np.concatenate, zip(*out)))))
 
-    return docs.select("text").mapInPandas(run, "gram long, key long, n int, place int")
+    return docs.select("text").mapInPandas(run, "part long, key long, n long")
 
 
-def clusters(columns: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def clusters(parts: DataFrame, percent: int) -> DataFrame:
     """Groups of sets outside which no set has a link: (key, cluster).
 
-    Within a shingle's group, sets whose size, shingles still to come and ``sketches`` (key, sketch)
-    allow a link are joined. Linked sets never differ in more bits than shingles, while sets that
-    merely share a passage do, so these don't chain unrelated texts into one large cluster.
-    In groups of more than ``CROWD`` sets each is joined with the next larger one, if that is not
-    too large, which can only make clusters larger than needed.
+    Sets with a common part are joined in a row by size, with a gap where the next one is too large, or
+    all with the first if they are many, which keeps paths short. Either way a set adds one link for each
+    of its parts, however many others have it.
     """
-    group = Window.partitionBy("gram")
-    met = columns.repartition("gram").dropDuplicates(["gram", "key"]).withColumn("members", F.count("*").over(group)).where("members > 1")
-    met = stored(met, "shared-shingles")
-    few, other = met.where(F.col("members") <= CROWD), met.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "place")))
-    enough = F.least(F.expr("n - place"), F.expr("other_n - other_place")) * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
-    met_pairs = few.join(other, "gram").where((F.col("key") < F.col("other_key")) & enough)
-    met_pairs = met_pairs.select("key", "other_key", (F.col("n") + F.col("other_n")).alias("sizes")).distinct()
-    sketched = met_pairs.join(sketches, "key").join(sketches.toDF("other_key", "other_sketch"), "other_key")
-    close = differing_bits("sketch", "other_sketch") * (100 + percent) <= (100 - percent) * F.col("sizes")
-    pairs = sketched.where(close).select("key", "other_key")
-    following = F.lead(F.struct("key", "n")).over(group.orderBy("n", "key"))
-    chain = met.where(F.col("members") > CROWD).withColumn("next", following).where(100 * F.col("n") >= percent * F.col("next.n")).select("key", "next.key")
-    links = pairs.union(chain).toDF("a", "b").distinct()
-    found = components(links)
+    group = Window.partitionBy("part")
+    ordered = group.orderBy("n", "key")
+    following, first = F.lead(F.struct("key", "n")).over(ordered), F.first("key").over(ordered)
+    met = parts.withColumn("next", following).withColumn("first", first).withColumn("members", F.count("*").over(group))
+    near = F.when(100 * F.col("n") >= percent * F.col("next.n"), F.col("next.key"))
+    links = met.select("key", F.when(F.col("members") <= CROWD, near).otherwise(F.col("first")).alias("other"))
+    found = components(links.where("key != other").toDF("a", "b").distinct())
     return found.select(F.col("node").alias("key"), F.col("root").alias("cluster")).union(found.select("root", "root").distinct())
 
 
@@ -232,15 +244,15 @@ def overlap_groups(docs: DataFrame, width: int = 3, percent: int = 90, bin_size:
     percent of all that either has. A component is named after its smallest doc_id. Texts without
     words, null ones included, are alone. Equal sets are joined as one before any comparison.
 
-    The product of documents and shingles is taken in two blocks of columns. The rarest columns of
-    each set show which sets may link, by their sizes, the shingles still to come and short sketches of
-    the sets; only within clusters of these are all columns multiplied. Repeated rows get equal results; other columns are ignored.
+    Sets that link differ in so few shingles that, dealt into parts, they have whole parts in common. The
+    rarest parts of each set show which sets may link; only within clusters of these is the product of
+    documents and shingles taken. Repeated rows get equal results; other columns are ignored.
     """
     seen = survey(docs, width)
     known = seen.where("digest is not null")
-    classes = stored(known.groupBy("digest", "key", "n").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch")), "shingle-sets")
-    near = clusters(leading_columns(docs, width, percent, common_shingles(seen)), classes.select("key", "sketch"), percent)
-    members = stored(classes.drop("sketch").join(near, "key"), "overlap-members")
+    classes = stored(known.groupBy("digest", "key", "n").agg(F.min("doc_id").alias("first")), "shingle-sets")
+    near = clusters(leading_parts(docs, width, percent, common_shingles(seen)), percent)
+    members = stored(classes.join(near, "key"), "overlap-members")
     roots = components(links_of(docs, members, width, percent, bin_size))
     grouped = classes.join(roots, classes["digest"] == roots["node"], "left").select("digest", "first", F.coalesce("root", "digest").alias("root"))
     named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))

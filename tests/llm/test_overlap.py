@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pulsekit.llm import overlap
@@ -81,3 +82,31 @@ def test_shared_passages_do_not_chain_texts(spark, monkeypatch):
     got = overlap_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(compared) == [7, 40]
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain(rows)
+
+
+def test_links_of_near_copies_grow_with_their_number(spark, monkeypatch):
+    """Each copy changes one word of the same text, so all of them are near each other."""
+    words = [f"w{j}" for j in range(100)]
+    rows = [(i, " ".join([*words[: i % 100], f"x{i}", *words[i % 100 + 1 :]]), None, "", "") for i in range(300)]
+    linked, whole = [], overlap.components
+
+    def components(links):
+        linked.append(links.count())
+        return whole(links)
+
+    monkeypatch.setattr(overlap, "components", components)
+    got = overlap_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.n_shingles, r.component_id) for r in got} == {(98, 0)}
+    assert max(linked) <= 30 * len(rows)
+
+
+def test_linked_sets_have_a_rare_part_in_common():
+    draw = np.random.default_rng(7)
+    for n in [9, 10, 19, 40, 300, 2000]:
+        for _ in range(50):
+            a = draw.integers(-(1 << 62), 1 << 62, n)
+            new = draw.integers(0, n // 19 + 1)
+            b = np.sort(np.r_[a[new:], draw.integers(-(1 << 62), 1 << 62, new)])
+            often = {g: draw.integers(0, 4) for g in [*a.tolist(), *b.tolist()]}
+            parts = [overlap.rare_parts(np.sort(s), np.array([often[g] for g in np.sort(s).tolist()]), 2 * n // 19 + 1, 0) for s in (a, b)]
+            assert np.intersect1d(*parts).size
