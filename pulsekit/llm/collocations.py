@@ -21,6 +21,8 @@ LONGEST = 5
 SLOTS = 1 << 26
 #: Slots in one row.
 CHUNK = 1 << 14
+#: Rows of counts a task holds before it adds them up.
+HELD = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,19 +166,33 @@ def full_slots(counted: DataFrame, support: int) -> np.ndarray:
     return bits.reshape(-1)
 
 
-def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 14_000_000) -> DataFrame:
-    """Exact counts (lang, length, phrase, f) of all phrases of up to five words with ``support`` places in a language.
+def added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts (lang, length, phrase, f) with each phrase once, as long as the distinct ones fit in half of ``HELD`` rows."""
+    held, size = [], 0
 
-    Length 0 holds the number of all words. The texts are read twice, in shards. First each task adds
-    the places of all its phrases to a fixed number of slots, chosen by hash, so what it reports does
-    not grow with its texts. A phrase whose slot has fewer than ``support`` places in all can't have
-    enough; the second pass counts the others. With some billions of words every slot is full of rare
-    phrases, which stays right but costs more; raise ``support`` with the size of the corpus.
-    """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), full_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = texts.coalesce(max(12, size // (4 * shard_bytes)))
-    shared = docs.sparkSession.sparkContext.broadcast(full_slots(counted_slots(texts, support, shard_bytes), support))
+    def total() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(["lang", "length", "phrase"], use_threads=False).aggregate([("f", "sum")])
+        return table.rename_columns(["lang", "length", "phrase", "f"]).to_batches(max_chunksize=50_000)
+
+    for batch in counts:
+        held.append(batch)
+        size += batch.num_rows
+        if size > HELD:
+            held = total()
+            size = sum(b.num_rows for b in held)
+            if size > HELD // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from total()
+
+
+def counted_phrases(texts: DataFrame, marks: np.ndarray, shard_bytes: int) -> DataFrame:
+    """Places (lang, length, phrase, f) of the phrases with a marked slot, from each task; length 0 counts all words."""
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def rows(lang: list[str], length: int, phrase: list[str], f) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(lang, "string"), pa.array([length] * len(lang), "int32"), pa.array(phrase, "string"), pa.array(f, "int64")], ["lang", "length", "phrase", "f"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
@@ -192,10 +208,23 @@ def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 14_
                     lang, phrase = shard.text(length, first[at : at + 50_000])
                     yield rows(lang, length, phrase, counts[at : at + 50_000])
 
-    def rows(lang: list[str], length: int, phrase: list[str], f) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(lang, "string"), pa.array([length] * len(lang), "int32"), pa.array(phrase, "string"), pa.array(f, "int64")], ["lang", "length", "phrase", "f"])
+    return texts.mapInArrow(lambda batches: added_up(count(batches)), "lang string, length int, phrase string, f long")
+
+
+def frequent_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = 14_000_000) -> DataFrame:
+    """Exact counts (lang, length, phrase, f) of all phrases of up to five words with ``support`` places in a language.
 
-    counted = texts.mapInArrow(count, "lang string, length int, phrase string, f long")
+    Length 0 holds the number of all words. The texts are read twice, in shards. First each task adds
+    the places of all its phrases to a fixed number of slots, chosen by hash, so what it reports does
+    not grow with its texts. A phrase whose slot has fewer than ``support`` places in all can't have
+    enough; the second pass counts the others. As every task reports most of the frequent phrases, a task
+    reads many shards and adds up their counts. With some billions of words every slot is full of rare
+    phrases, which stays right but costs more; raise ``support`` with the size of the corpus.
+    """
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), full_text().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(12, size // (16 * shard_bytes)))
+    counted = counted_phrases(texts, full_slots(counted_slots(texts, support, shard_bytes), support), shard_bytes)
     return counted.groupBy("lang", "length", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= support) | (F.col("length") == 0))
 
 

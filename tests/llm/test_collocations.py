@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsekit.llm import collocations
@@ -56,6 +57,22 @@ def test_slots_add_up_over_tasks(spark):
     assert not collocations.full_slots(counted, 91).any()
 
 
+def test_a_task_reports_each_phrase_once(spark):
+    """However many shards its texts fill."""
+    texts = spark.range(0, 900, 1, 2).selectExpr("'en' AS lang", "'one two' AS text")
+    every = np.full(collocations.SLOTS // 8, 255, np.uint8)
+    counted = collocations.counted_phrases(texts, every, 100).collect()
+    assert sorted(map(tuple, counted)) == sorted([("en", 0, "", 900), ("en", 1, "one", 450), ("en", 1, "two", 450), ("en", 2, "one two", 450)] * 2)
+
+
+@pytest.mark.parametrize("held", [1, 5, 100])
+def test_added_up_counts_keep_their_sum(monkeypatch, held):
+    monkeypatch.setattr(collocations, "HELD", held)
+    batches = [pa.RecordBatch.from_pylist([{"lang": "en", "length": 1, "phrase": p, "f": i} for p in "abc"[: i % 3 + 1]]) for i in range(20)]
+    total = lambda found: {p: sum(r["f"] for b in found for r in b.to_pylist() if r["phrase"] == p) for p in "abc"}
+    assert total(list(collocations.added_up(iter(batches)))) == total(batches)
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     rows = [("en", 0, "", 10**13), ("en", 1, "a", 10**12), ("en", 1, "b", 3 * 10**12), ("en", 2, "a b", 10**12)]
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: spark.createDataFrame(rows, "lang string, length int, phrase string, f long"))
