@@ -26,6 +26,15 @@ def check_parts(monkeypatch, capsys, query):
     assert whole and sorted(map(repr, dealt.collect())) == whole
 
 
+def test_parts_grow_before_their_number_makes_tasks_sort_their_input(monkeypatch, spark):
+    monkeypatch.setattr(dealing, "ROWS", 10)
+    monkeypatch.setattr(dealing, "MOST_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    most = max(200, cores)
+    sizes = [10 * cores, 10 * (cores + 1), 10 * most, 50 * most, 150 * most]
+    assert [dealing.parts_for(spark.range(n)) for n in sizes] == [0, cores + 1, most, most, 3 * most // 2]
+
+
 def test_user_days(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: activity.user_day_activity(*logs))
 
