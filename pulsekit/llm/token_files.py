@@ -69,7 +69,7 @@ class Encoder:
         if not self.by_word:
             return self.whole(texts)
         split = [text.split(" ") for text in texts]
-        new = self.learn(set().union(*(words[1:] for words in split)) - self.known.keys())
+        new = self.learn(set().union(*(words[1:] for words in split)).difference(self.known))
         codes = self.whole([words[0] for words in split])
         for i, words in enumerate(split):
             try:

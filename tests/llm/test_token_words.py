@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -35,3 +36,18 @@ def test_known_words_are_not_encoded_again(monkeypatch):
     plain, encoder.tokenizer = encoder.tokenizer, Counting()
     encoder.encode(["so many words, so many words, so many words"] * 50)
     assert sum(map(len, asked)) < 150
+
+
+def test_time_does_not_grow_with_the_remembered_words():
+    encoder = token_files.Encoder(PATH, 2)
+
+    def seconds() -> float:
+        start = time.process_time()
+        for _ in range(50):
+            encoder.encode(["a few words, no more"])
+        return time.process_time() - start
+
+    encoder.encode(["a few words, no more"])
+    few = seconds()
+    encoder.known.update((f"w{i}", b"") for i in range(1_000_000))
+    assert seconds() < 10 * few + 0.2
