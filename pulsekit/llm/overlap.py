@@ -18,6 +18,8 @@ from pulsekit.llm.tables import full_text, stored
 CROWD = 4096
 #: Shingles whose frequency is known to every task, at most.
 COMMON = 1 << 19
+#: Slots for the ids of documents that are compared; 64 of them are a row of a broadcast table, whatever the corpus' size.
+SLOTS = 64 << 18
 #: Odd factors that mix the place of a part into its hash.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -186,6 +188,20 @@ def product(sets: list[np.ndarray], probes: np.ndarray, cluster: np.ndarray, per
         label[np.isin(label, joined)] = label[i]
 
 
+def slot(doc_id: str) -> tuple[Column, Column]:
+    """Row and bit of an id's slot."""
+    at = F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(SLOTS))
+    return F.floor(at / 64).alias("row"), F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+
+
+def likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most rows that aren't the ``first`` of any member, so that a join need not move their texts."""
+    row, bit = slot("first")
+    taken = members.groupBy(row).agg(F.bit_or(bit).alias("taken"))
+    row, bit = slot("doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(taken), (row == F.col("row")) & (F.col("taken").bitwiseAND(bit) != 0), "left_semi")
+
+
 def links_in_bins(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between the digests of sets that share a bin; ``members`` holds (first, cluster, probe, bins)."""
 
@@ -219,6 +235,7 @@ def links_of(docs: DataFrame, members: DataFrame, width: int, percent: int, bin_
     blocks = F.ceil(F.sum("n") / bin_size).cast("int").alias("blocks")
     placed = members.join(members.groupBy("cluster").agg(blocks), "cluster").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     placed = stored(placed, "overlap-blocks")
+    docs = likely(docs, placed)
     small = F.array(F.pmod(F.xxhash64("cluster"), F.lit(total // bin_size + 1)))
     own = F.when(F.col("blocks") == 1, small).when(F.col("block") == 0, bins(F.col("blocks"), F.col("cluster"), None)).otherwise(F.array(F.xxhash64("cluster", "block")))
     links = stored(links_in_bins(docs, placed.select("first", "cluster", F.lit(True).alias("probe"), own.alias("bins")), width, percent), "overlap-links")

@@ -110,3 +110,10 @@ def test_linked_sets_have_a_rare_part_in_common():
             often = {g: draw.integers(0, 4) for g in [*a.tolist(), *b.tolist()]}
             parts = [overlap.rare_parts(np.sort(s), np.array([often[g] for g in np.sort(s).tolist()]), 2 * n // 19 + 1, 0) for s in (a, b)]
             assert np.intersect1d(*parts).size
+
+
+def test_texts_that_no_bin_needs_are_left_out_before_the_join(spark):
+    docs = spark.range(-50, 5000).selectExpr("id AS doc_id", "'made up' AS text", "1 AS row").union(spark.sql("SELECT NULL, 'no id', 1"))
+    members = docs.where("doc_id % 100 = 0 OR doc_id IS NULL").selectExpr("doc_id AS first")
+    left = [r.doc_id for r in overlap.likely(docs, members).collect()]
+    assert {None, *range(0, 5000, 100)} <= set(left) and len(left) == len(set(left)) < 100
