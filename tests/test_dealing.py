@@ -93,3 +93,10 @@ def test_bucket_counts_per_user(monkeypatch, capsys, logs):
 
 def test_app_counts_per_user(monkeypatch, capsys, logs):
     check_parts(monkeypatch, capsys, lambda: buckets.app_counters().per_user(buckets.app_events(*logs)))
+
+
+def test_streams_pass_events_on_without_holding_them(monkeypatch, capsys, spark, logs):
+    monkeypatch.setattr(dealing, "ROWS", 1)
+    capsys.readouterr()
+    buckets.feed_counters("ts", buckets.bucket_time(), "users_feed").per_user(logs[0]).explain()
+    assert f"{max(200, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in capsys.readouterr().out
